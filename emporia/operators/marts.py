@@ -178,3 +178,25 @@ def dashboard_measures(daily: DataFrame, active: DataFrame, behavior: DataFrame)
     cast = [F.col(n).cast(types[n]).alias(n) for n in names]
     stacked = s.select(*cast).unionByName(a.select(*cast)).unionByName(b.select(*cast))
     return stacked.agg(*[F.max(n).alias(n) for n in names])
+
+
+SKETCH_LG_K = 12  # HyperLogLog with 2^12 registers: about 1.6% relative standard error
+
+
+def approx_active_users(fact_events: DataFrame, run_date: dt.date, days: int = WINDOW_DAYS,
+                        week: int = WEEK_DAYS, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """DAU and WAU estimates per event date from HyperLogLog sketches.
+
+    Each date keeps one fixed-size sketch of its users; a week's estimate unions
+    the seven daily sketches, so memory per date does not grow with the number of
+    users and the only fan-out is seven sketches per date.
+    """
+    start = window_start(run_date, days)
+    ev = _since(fact_events, "event_date", start - dt.timedelta(days=week - 1))
+    daily = ev.groupBy("event_date").agg(F.hll_sketch_agg("user_id", lg_k).alias("sk"))
+    dau = daily.where(F.col("event_date") >= F.lit(start)).select(
+        F.col("event_date").alias("date"), F.hll_sketch_estimate("sk").cast("double").alias("dau_estimate"))
+    spread = daily.select("sk", F.explode(F.sequence("event_date", F.date_add("event_date", week - 1))).alias("date"))
+    wau = spread.groupBy("date").agg(F.hll_union_agg("sk").alias("wk")).select(
+        "date", F.hll_sketch_estimate("wk").cast("double").alias("wau_estimate"))
+    return dau.join(wau, "date").select("date", "dau_estimate", "wau_estimate")

@@ -24,14 +24,21 @@ def _ordered(df: DataFrame, source: int, order: list[Column]) -> DataFrame:
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str], latest: list[str],
-           first: list[str], order: list[str], run_ts) -> DataFrame:
+           first: list[str], order: list[str], run_ts, first_order: list[str] | None = None,
+           loaded_at: Column | None = None) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys``.
 
     ``latest`` columns come from the newest row of each key and ``first`` columns
     from the oldest; ``order`` names the batch columns that give arrival order.
     ``loaded_at`` becomes ``run_ts`` for every key the batch touches and stays for
     the others. Both frames must already hold the target's column types.
+
+    When a batch holds several scheduled runs at once, ``first_order`` orders rows
+    for the ``first`` columns separately (by the first run that read them), and
+    ``loaded_at`` gives each row the time of its run.
     """
+    if first_order is not None and first:
+        return _replay_merge(batch, keys, latest, first, order, first_order, loaded_at)
     cols = keys + first + latest
     b = batch.select(*cols, *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)])
     b = b.withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))
@@ -56,13 +63,26 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str], latest:
     return merged.select(*out)
 
 
+def _replay_merge(batch: DataFrame, keys, latest, first, order, first_order, loaded_at) -> DataFrame:
+    b = batch.withColumn("loaded_at", loaded_at)
+    merged = b.groupBy(*keys).agg(
+        F.min_by(F.struct(*first), F.struct(*first_order)).alias("_first"),
+        F.max_by(F.struct(*latest, "loaded_at"), F.struct(*order)).alias("_latest"))
+    out = [F.col(k) for k in keys]
+    out += [F.col(f"_first.{c}").alias(c) for c in first]
+    out += [F.col(f"_latest.{c}").alias(c) for c in latest]
+    out.append(F.col("_latest.loaded_at").alias("loaded_at"))
+    return merged.select(*out)
+
+
 USER_LATEST = ["first_name", "last_name", "email", "phone", "country", "age", "is_active", "lifetime_value"]
 USER_FIRST = ["registration_date", "created_at", "first_arrival_at"]
 USER_COLUMNS = ["user_id", *USER_LATEST[:6], "registration_date", "is_active", "lifetime_value", "created_at",
                 "first_arrival_at"]
 
 
-def stage_users(valid_users: DataFrame, target: DataFrame | None, run_ts: dt.datetime) -> DataFrame:
+def stage_users(valid_users: DataFrame, target: DataFrame | None, run_ts: dt.datetime | None,
+                order: list[str] = ("_id",), **kw) -> DataFrame:
     """Users keyed by user_id; registration and creation times keep their first values.
 
     ``first_arrival_at`` records when the user's earliest valid row arrived, which
@@ -70,24 +90,26 @@ def stage_users(valid_users: DataFrame, target: DataFrame | None, run_ts: dt.dat
     """
     b = (valid_users.withColumn("lifetime_value", to_money(F.col("lifetime_value")))
          .withColumn("first_arrival_at", arrival_ts()))
-    m = upsert(target, b, ["user_id"], USER_LATEST, USER_FIRST, ["_id"], run_ts)
+    m = upsert(target, b, ["user_id"], USER_LATEST, USER_FIRST, list(order), run_ts, **kw)
     return m.select(*USER_COLUMNS, "loaded_at")
 
 
-def stage_products(valid_products: DataFrame, target: DataFrame | None, run_ts: dt.datetime) -> DataFrame:
+def stage_products(valid_products: DataFrame, target: DataFrame | None, run_ts: dt.datetime | None,
+                   order: list[str] = ("_id",), **kw) -> DataFrame:
     """Products keyed by product_id (type 1); the creation time keeps its first value."""
     b = (valid_products.withColumn("price", to_money(F.col("price")))
          .withColumn("rating", F.col("rating").cast("decimal(3,1)")))
     m = upsert(target, b, ["product_id"], ["name", "category", "price", "stock", "rating"],
-               ["created_at"], ["_id"], run_ts)
+               ["created_at"], list(order), run_ts, **kw)
     return m.select("product_id", "name", "category", "price", "stock", "rating", "created_at", "loaded_at")
 
 
-def stage_orders(valid_orders: DataFrame, target: DataFrame | None, run_ts: dt.datetime) -> DataFrame:
+def stage_orders(valid_orders: DataFrame, target: DataFrame | None, run_ts: dt.datetime | None,
+                 order: list[str] = ("_id",), **kw) -> DataFrame:
     """Order headers; only status, payment method and total change after the first arrival."""
     b = valid_orders.withColumn("total_amount", to_money(F.col("total_amount")))
     m = upsert(target, b, ["order_id"], ["total_amount", "status", "payment_method"],
-               ["user_id", "created_at"], ["_id"], run_ts)
+               ["user_id", "created_at"], list(order), run_ts, **kw)
     return m.select("order_id", "user_id", "total_amount", "status", "payment_method", "created_at", "loaded_at")
 
 
