@@ -121,3 +121,28 @@ def lookback_loss_report(spark: SparkSession, folder: str) -> DataFrame:
                                                             F.col("total_rows").cast("double")))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def nightly_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily runs each followed by a mart refresh, then compaction; rows and live bytes per table."""
+    from emporia.plans import compaction as K
+    from emporia.plans.refresh import MARTS, stamp
+    wh = daily_warehouse(spark, folder, "compaction")
+    runs = DailyRuns().run_times(spark, sources(spark, folder)).select(F.to_date("run_ts").alias("run_date"))
+    last_run = dt.datetime.combine(RUN_DATE, dt.time(23, 59, 59), UTC)
+    sales, events = wh.read("dds_fact_sales"), wh.read("dds_fact_events")
+    products, users = wh.read("dds_dim_products"), wh.read("stg_shop_users")
+    wh.stage_replace("dm_daily_sales", K.daily_sales_history(sales, runs, last_run), sort_by=["sale_date"])
+    wh.stage_replace("dm_daily_active_users", K.active_users_history(events, users, runs, last_run),
+                     sort_by=["date"])
+    wh.stage_append("dm_category_performance", K.category_history(sales, products, runs))
+    wh.stage_replace("dm_user_behavior", stamp(M.user_behavior(events, sales, RUN_DATE), RUN_DATE, last_run),
+                     sort_by=["user_id"])
+    wh.stage_replace("dm_top_products", stamp(M.top_products(sales, products, RUN_DATE), RUN_DATE, last_run),
+                     sort_by=["rank"])
+    wh.commit()
+    K.compact(wh)
+    tables = [*schemas.INGEST_TABLES, *MARTS]
+    counts = {r["table_name"]: r["row_count"] for r in table_counts(wh, tables).collect()}
+    rows = [(t, int(counts[t]), wh.live_bytes(t)) for t in tables]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, bytes bigint")

@@ -48,10 +48,11 @@ def read_mart(wh: Warehouse, mart: str) -> DataFrame:
 
 
 def refresh_marts(wh: Warehouse, run_date: dt.date, run_ts: dt.datetime, commit: bool = True) -> None:
-    sales = wh.read("dds_fact_sales")
-    events = wh.read("dds_fact_events")
-    products = wh.read("dds_dim_products")
-    users = wh.read("stg_shop_users")
+    # Read what this run staged, so a refresh can share the commit of the ingest before it.
+    sales = wh.read("dds_fact_sales", pending=True)
+    events = wh.read("dds_fact_events", pending=True)
+    products = wh.read("dds_dim_products", pending=True)
+    users = wh.read("stg_shop_users", pending=True)
     start = M.window_start(run_date)
 
     daily = stamp(M.daily_sales(sales, run_date), run_date, run_ts)

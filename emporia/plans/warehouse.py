@@ -98,7 +98,15 @@ class Warehouse:
         schema = self.schema(table)
         if not segs:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*segs).select(*schema.fieldNames())
+        if not schemas.ALL_TABLES[table][2]:
+            return self.spark.read.schema(schema).parquet(*segs).select(*schema.fieldNames())
+        # Partitioned segments are separate roots: each is read with itself as base
+        # path (an appended segment may hold no partitions at all), then stacked.
+        out = None
+        for seg in segs:
+            part = self.spark.read.schema(schema).option("basePath", seg).parquet(seg).select(*schema.fieldNames())
+            out = part if out is None else out.unionByName(part)
+        return out
 
     def read(self, table: str, pending: bool = False) -> DataFrame:
         """The published table (or, with ``pending``, its content as staged in this run).

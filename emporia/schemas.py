@@ -115,7 +115,7 @@ FACT_EVENTS = _schema(
 )
 QUARANTINE = _schema(
     ("collection", S, False), ("_id", S, False), ("entity_key", S, True),
-    ("failed_fields", T.ArrayType(S, False), False), ("loaded_at", TS, False),
+    ("failed_fields", T.ArrayType(S, True), False), ("loaded_at", TS, False),
 )
 
 # ---------------------------------------------------------------- marts
