@@ -14,6 +14,7 @@ from emporia.llm.quality import fit_quality, grade_quality
 from emporia.llm.samples import fold
 from emporia.llm.sharding import place_on_shards
 from emporia.llm.token_files import read_token_files, write_token_files
+from emporia.llm.substring_dedup import remove_repeated_passages
 from emporia.llm.toxicity import fit_toxicity, score_toxicity
 from emporia.llm.vector_search import quantized, top_inner_products
 from emporia.session import work_dir
@@ -90,3 +91,10 @@ def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     target = work_dir(spark, "token-files")
     write_token_files(table(spark, folder, "documents"), target, definition)
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in runs of 13 words of an earlier document, and a digest of the others."""
+    cut = remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"), work_dir(spark, "segments"), min_words=13)
+    kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", F.lit(" ")))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
