@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from emporia.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from emporia.llm.decontamination import find_benchmark_overlaps
 from emporia.llm.language_id import fit_languages, predict_language
+from emporia.llm.ngram_join import group_similar
 from emporia.llm.quality import fit_quality, grade_quality
 from emporia.llm.samples import fold
 from emporia.llm.sharding import place_on_shards
@@ -98,3 +99,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"), work_dir(spark, "segments"), min_words=13)
     kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", F.lit(" ")))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document: texts whose sets of four-word n-grams share at least 85 percent are linked."""
+    found = group_similar(table(spark, folder, "documents"), work_dir(spark, "similar"), words=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
