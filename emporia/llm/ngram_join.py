@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.components import connected_components
@@ -92,7 +92,7 @@ def _prefixes(documents: DataFrame, n: int, percent: int, frequent: np.ndarray)
             grams = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
             yield pa.record_batch({"gram": grams, "set": np.repeat(np.array(keys, np.int64), counts), "size": np.repeat(np.array(sizes, np.int64), counts)})
 
-    return documents.select("text").mapInArrow(index, "gram bigint, set bigint, size bigint").distinct()
+    return documents.select("text").mapInArrow(index, "gram bigint, set bigint, size bigint")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -153,27 +153,36 @@ def group_similar(documents: DataFrame, folder: str, words: int = 5, percent: in
     often = summaries.filter("gram IS NOT NULL").groupBy("gram").agg(F.sum("times").alias("times")).filter(F.col("times") >= F.lit(max(3.0, least)))
     frequent = np.sort(often.select("gram").toArrow()["gram"].to_numpy().view(np.uint64))
 
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs, f"{name}_pairs")
+        sets = _sets(rows, words, pairs.select(F.explode(F.array("a", "b")).alias("set")))
+        return stored(_verified(pairs, stored(sets.dropDuplicates(["set"]), f"{name}_sets"), percent), name)
+
+    def alike(one: str, other: str) -> Column:
+        return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
     by_gram = Window.partitionBy("gram")
-    shared = _prefixes(rows, words, percent, frequent).repartition("gram").withColumn("lead", F.min("set").over(by_gram)).withColumn("last", F.max("set").over(by_gram))
-    index = stored(shared.filter("lead != last"), "index")
-    sets = stored(_sets(rows, words, index.select("set")).dropDuplicates(["set"]), "sets")
-    leaders = index.filter("set != lead").groupBy("set", "lead").agg(F.count("*").alias("common"))
-    nearest = leaders.groupBy(F.col("set").alias("a")).agg(F.max_by("lead", F.struct("common", "lead")).alias("b"))
-    first_links = stored(_verified(nearest, sets, percent), "first_links")
+    grams = _prefixes(rows, words, percent, frequent).repartition("gram").dropDuplicates(["gram", "set"])
+    lead = F.min(F.struct("set", "size")).over(by_gram)
+    index = stored(grams.withColumn("lead", lead).withColumn("last", F.max("set").over(by_gram)).filter("lead.set != last").drop("last"), "index")
+    leaders = index.filter((F.col("set") != F.col("lead.set")) & alike("size", "lead.size")).groupBy("set", "lead.set").agg(F.count("*").alias("common")).toDF("a", "b", "common")
+    nearest = leaders.filter("common >= 2").groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
+    first_links = verified(nearest, "first_links")
     groups = connected_components(first_links, f"{folder}/first_groups")
 
     labelled = index.select("gram", "set", "size").join(groups, F.col("set") == F.col("key"), "left").select("gram", "set", "size", F.coalesce("label", "set").alias("group"))
     spans = labelled.groupBy("gram").agg(F.approx_count_distinct("group").alias("groups"), F.min("group").alias("low"), F.max("group").alias("high"))
     apart = stored(labelled.join(spans.filter("low != high").select("gram", "groups"), "gram"), "apart")
-    single = apart.filter(F.col("groups") <= MOST_GROUPS).select(F.col("gram").alias("match"), "set", "size", "group")
-    several = apart.filter(F.col("groups") > MOST_GROUPS).groupBy("set", "size", "group").agg(F.sort_array(F.collect_list("gram")).alias("grams"))
-    combined = several.select("set", "size", "group", F.posexplode("grams").alias("at", "one"), "grams").select(
-        F.explode(F.transform(F.slice("grams", F.col("at") + 2, F.size("grams")), lambda other: F.xxhash64("one", other))).alias("match"), "set", "size", "group")
-    matches = single.unionByName(combined)
-    left, right = (matches.select("match", *[F.col(name).alias(f"{name}_{side}") for name in ("set", "size", "group")]) for side in "ab")
-    near = (F.col("group_a") < F.col("group_b")) & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    pairs = left.join(right, "match").filter(near).select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct()
-    more_links = stored(_verified(pairs, sets, percent), "more_links")
+    frequent_of = apart.filter(F.col("groups") > MOST_GROUPS).groupBy("set", "size", "group").agg(F.sort_array(F.collect_list("gram")).alias("grams"))
+    busy = frequent_of.select("set", F.lit(True).alias("busy"))
+    single = apart.filter(F.col("groups") <= MOST_GROUPS).join(busy, "set", "left").select(F.col("gram").alias("match"), "set", "size", "group", F.coalesce("busy", F.lit(False)).alias("enough"))
+    others = F.transform(F.slice("grams", F.col("at") + 2, F.size("grams")), lambda other: F.xxhash64("one", other))
+    combined = frequent_of.select("set", "size", "group", "grams", F.posexplode("grams").alias("at", "one")).select(F.explode(others).alias("match"), "set", "size", "group", F.lit(True).alias("enough"))
+    left, right = (single.union(combined).select("match", *[F.col(name).alias(f"{name}_{side}") for name in ("set", "size", "group", "enough")]) for side in "ab")
+    met = left.join(right, "match").filter((F.col("group_a") < F.col("group_b")) & alike("size_a", "size_b"))
+    # one n-gram in common suffices only where a second one can be among those matched in combinations
+    shared = met.groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b")).agg(F.count("*").alias("common"), F.max(F.col("enough_a") & F.col("enough_b")).alias("enough"))
+    more_links = verified(shared.filter("common >= 2 OR enough").select("a", "b"), "more_links")
     if not more_links.isEmpty():
         groups = connected_components(first_links.union(more_links), f"{folder}/groups")
 
