@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from emporia.llm.components import connected_components
 from emporia.llm.words import mix, sequence_hashes, split_words, text_blocks, whole_hash
 
-#: Bound of the table of frequent n-grams: each makes up at least this part of all n-grams (8 MB at most).
-FREQUENT = 1 << 20
+#: Bound of the table of frequent n-grams: each makes up at least this part of all n-grams (32 MB at most).
+FREQUENT = 1 << 22
 #: N-grams that stand in more groups than this are matched in combinations of two.
 MOST_GROUPS = 16
 FILTER_BITS = 24
@@ -63,7 +63,7 @@ def _summaries(documents: DataFrame, n: int) -> DataFrame:
                 keys.append(_set_hash(grams))
                 distinct[keys[-1]] = grams
             grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *distinct.values()]), return_counts=True)
-            often = counts >= max(3, counts.sum() / FREQUENT)
+            often = counts >= max(2, counts.sum() / FREQUENT)
             nothing = pa.nulls(len(batch), pa.int64())
             yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), nothing, nothing], names=names)
             nothing = pa.nulls(int(often.sum()), pa.int64())
