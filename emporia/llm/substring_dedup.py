@@ -1,6 +1,6 @@
 """Removal of passages that repeat across documents, found with full-text indexes over shards of the corpus.
 
-Each run of `min_words` words has an anchor, the smallest hash among its word triples, so equal runs share it. Stretches
+Each run of `min_words` words has an anchor, the smallest hash among the six-word sequences in it, so equal runs share it. Stretches
 of runs with one anchor form segments, and the anchor decides the shard: all places where a passage stands meet in one
 shard, each distinct segment once. An index of the shard is searched for every run of its segments, and tells the
 first document that holds it. Segments whose anchor occurs in a single document are never moved.
@@ -20,6 +20,8 @@ from emporia.llm.words import gather, mix, sequence_hashes, split_words, text_bl
 
 #: Bits of the filter of repeated anchors, 16 MB. When it fills up, more segments are moved; none is lost.
 FILTER_BITS = 27
+#: Words in an anchor. Shorter sequences recur by chance, longer ones make more segments.
+ANCHOR_WORDS = 6
 #: Words in one index, unless a single anchor has more.
 INDEX_WORDS = 2_000_000
 _NONE = np.iinfo(np.int64).max
@@ -27,18 +29,19 @@ _NONE = np.iinfo(np.int64).max
 
 def _segments(first: np.ndarray, hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
     """Anchor, text, first run and number of runs of all segments."""
-    triples = sequence_hashes(hashes, min(3, min_words))
-    reach, width = min_words - min(3, min_words) + 1, 1
+    size = min(ANCHOR_WORDS, min_words)
+    lowest = sequence_hashes(hashes, size)
+    reach, width = min_words - size + 1, 1
     while width < reach:
         step = min(width, reach - width)
-        triples = np.minimum(triples[:-step], triples[step:]) if len(triples) > step else triples[:0]
+        lowest = np.minimum(lowest[:-step], lowest[step:]) if len(lowest) > step else lowest[:0]
         width += step
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(triples)]
-    run = np.flatnonzero(np.arange(len(triples)) + min_words <= first[text + 1]) if len(triples) else np.zeros(0, int)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(lowest)]
+    run = np.flatnonzero(np.arange(len(lowest)) + min_words <= first[text + 1]) if len(lowest) else np.zeros(0, int)
     new = np.ones(len(run), bool)
-    new[1:] = (np.diff(run) != 1) | (text[run[1:]] != text[run[:-1]]) | (triples[run[1:]] != triples[run[:-1]])
+    new[1:] = (np.diff(run) != 1) | (text[run[1:]] != text[run[:-1]]) | (lowest[run[1:]] != lowest[run[:-1]])
     begin = np.flatnonzero(new)
-    return triples[run[begin]], text[run[begin]], run[begin], np.diff(np.append(begin, len(run)))
+    return lowest[run[begin]], text[run[begin]], run[begin], np.diff(np.append(begin, len(run)))
 
 
 def _repeated_anchors(documents: DataFrame, min_words: int) -> np.ndarray:
