@@ -156,7 +156,8 @@ def group_similar(documents: DataFrame, folder: str, words: int = 5, percent: in
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"{name}_pairs")
         sets = _sets(rows, words, pairs.select(F.explode(F.array("a", "b")).alias("set")))
-        return stored(_verified(pairs, stored(sets.dropDuplicates(["set"]), f"{name}_sets"), percent), name)
+        # both sides of the comparison read one exchange of the sets
+        return stored(_verified(pairs, sets.dropDuplicates(["set"]), percent), name)
 
     def alike(one: str, other: str) -> Column:
         return 100 * F.least(one, other) >= percent * F.greatest(one, other)
