@@ -21,8 +21,6 @@ DEVICES = ["mobile", "desktop", "tablet"]
 PRODUCT_ID_PATTERN = r"^PROD_[A-Z0-9]{8}\z"
 ORDER_ID_PATTERN = r"^ORD_[A-Z0-9]{12}\z"
 
-# Largest magnitude that fits decimal(10,2), exclusive.
-MONEY_LIMIT = 100_000_000.0
 TOTAL_TOLERANCE = 0.01
 
 
@@ -40,7 +38,8 @@ def _not_null(*names: str) -> dict[str, Column]:
 
 def _money(c: Column, *, strict_low: bool = True) -> Column:
     low = c > 0 if strict_low else c >= 0
-    return ~F.isnan(c) & low & (c < MONEY_LIMIT)
+    # the value as stored: a sum just below the limit may round up to it
+    return ~F.isnan(c) & low & c.try_cast("decimal(10,2)").isNotNull()
 
 
 def user_rules() -> dict[str, Column]:

@@ -69,7 +69,7 @@ def dim_users_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """
     frames = sources(spark, folder)
     schedule = DailyRuns()
-    runs = schedule.run_times(spark, frames).select(F.to_date("run_ts").alias("run_date"))
+    runs = schedule.run_times(spark, {"users": frames["users"]}).select(F.to_date("run_ts").alias("run_date"))
     valid = V.valid_rows(read_rows(frames, schedule)["users"], "users")
     firsts = valid.groupBy("user_id").agg(F.min(F.to_date("_first")).alias("run_date"))
     new_per_run = firsts.groupBy("run_date").agg(F.count(F.lit(1)).alias("new"))
@@ -128,14 +128,16 @@ def nightly_compaction(spark: SparkSession, folder: str) -> DataFrame:
     from emporia.plans import compaction as K
     from emporia.plans.refresh import MARTS, stamp
     wh = daily_warehouse(spark, folder, "compaction")
-    runs = DailyRuns().run_times(spark, sources(spark, folder)).select(F.to_date("run_ts").alias("run_date"))
+    frames = sources(spark, folder)
+    runs = DailyRuns().run_times(spark, frames).select(F.to_date("run_ts").alias("run_date"))
+    versions = K.product_versions(V.valid_rows(read_rows(frames, DailyRuns())["products"], "products"))
     last_run = dt.datetime.combine(RUN_DATE, dt.time(23, 59, 59), UTC)
     sales, events = wh.read("dds_fact_sales"), wh.read("dds_fact_events")
     products, users = wh.read("dds_dim_products"), wh.read("stg_shop_users")
     wh.stage_replace("dm_daily_sales", K.daily_sales_history(sales, runs, last_run), sort_by=["sale_date"])
     wh.stage_replace("dm_daily_active_users", K.active_users_history(events, users, runs, last_run),
                      sort_by=["date"])
-    wh.stage_append("dm_category_performance", K.category_history(sales, products, runs))
+    wh.stage_append("dm_category_performance", K.category_history(sales, versions, runs))
     wh.stage_replace("dm_user_behavior", stamp(M.user_behavior(events, sales, RUN_DATE), RUN_DATE, last_run),
                      sort_by=["user_id"])
     wh.stage_replace("dm_top_products", stamp(M.top_products(sales, products, RUN_DATE), RUN_DATE, last_run),

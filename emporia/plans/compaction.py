@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.functions.calendar import to_money
 from emporia.operators import marts as M
 from emporia.plans.refresh import LATEST_VIEW_KEYS, latest_per_key
 
@@ -64,12 +65,27 @@ def active_users_history(events: DataFrame, users: DataFrame, runs: DataFrame, r
         "refreshed_on").withColumn("loaded_at", F.lit(run_ts).cast("timestamp")))
 
 
-def category_history(sales: DataFrame, products: DataFrame, runs: DataFrame,
+def product_versions(products: DataFrame) -> DataFrame:
+    """Category and price of each product from one daily run to the next that changes them.
+
+    ``products`` are valid rows with the run that reads them in ``_first``; the last arrival of a run counts.
+    """
+    by_run = products.groupBy("product_id", F.to_date("_first").alias("since")).agg(
+        F.max_by(F.struct("category", "price"), "_id").alias("p"))
+    following = F.lead("since").over(Window.partitionBy("product_id").orderBy("since"))
+    return by_run.select("product_id", "since", following.alias("until"), "p.category",
+                         to_money(F.col("p.price")).alias("price"))
+
+
+def category_history(sales: DataFrame, versions: DataFrame, runs: DataFrame,
                      days: int = M.WINDOW_DAYS) -> DataFrame:
-    """The rows every run appends to the category mart."""
-    f = sales.select("order_id", "product_id", "quantity", "amount", "load_date", F.explode(
+    """The rows every run appends to the category mart, with each product as it was staged at that run."""
+    # a line loaded after its sale has left the window is in no run
+    seen = sales.where(F.col("load_date") <= F.date_add("sale_date", days))
+    f = seen.select("order_id", "product_id", "quantity", "amount", "load_date", F.explode(
         F.sequence("load_date", F.date_add("sale_date", days))).alias("run_date"))
-    f = f.join(F.broadcast(runs), "run_date").join(products.select("product_id", "category", "price"), "product_id")
+    f = f.join(F.broadcast(runs), "run_date").join(versions, "product_id")
+    f = f.where((F.col("run_date") >= F.col("since")) & (F.col("until").isNull() | (F.col("run_date") < F.col("until"))))
     return f.groupBy("run_date", "category").agg(
         F.sum("quantity").cast("bigint").alias("total_units_sold"),
         F.sum("amount").cast("double").alias("total_revenue"),

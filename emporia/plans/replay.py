@@ -49,7 +49,7 @@ class DailyRuns:
 
     def run_times(self, spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
         ids = None
-        for c in COLLECTIONS:
+        for c in (c for c in COLLECTIONS if c in frames):
             part = frames[c].select("_id")
             ids = part if ids is None else ids.unionByName(part)
         return self.assign(ids, "users").select(F.col("_first").alias("run_ts")).distinct()
@@ -79,7 +79,8 @@ class PollRuns:
         first = F.lit(t0) + k_first * step
         last = F.lit(t0) + k_last * step
         out = df.withColumn("_k_first", k_first).withColumn("_k_last", k_last)
-        out = out.where(F.col("_k_last").isNotNull() & (F.col("_k_first") <= F.col("_k_last")))
+        # ``least`` skips nulls, so a row without a business time needs its own test
+        out = out.where(ft.isNotNull() & (F.col("_k_first") <= F.col("_k_last")))
         return (out.withColumn("_first", F.timestamp_seconds(first)).withColumn("_last", F.timestamp_seconds(last))
                 .drop("_k_first", "_k_last"))
 

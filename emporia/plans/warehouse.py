@@ -22,6 +22,7 @@ import json
 import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -39,6 +40,7 @@ class Warehouse:
         self._fs = self._path(self.root).getFileSystem(conf)
         self._pending: dict[str, list[str]] = {}
         self._pending_meta: dict = {}
+        self._began: int | None = None
 
     # ------------------------------------------------------------ files
     def _path(self, p: str):
@@ -53,15 +55,29 @@ class Warehouse:
             stream.close()
 
     def _create_text(self, p: str, text: str) -> bool:
-        """Create ``p`` holding ``text``; False if it already exists."""
-        path = self._path(p)
+        """Create ``p`` holding ``text``; False if it already exists.
+
+        The text is written under another name and renamed into place, so nobody sees a part of it.
+        """
+        path, draft = self._path(p), self._path(f"{p}.{uuid.uuid4().hex}.tmp")
         if self._fs.exists(path):
             return False
-        out = self._fs.create(path, False)
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(text, "utf-8"))
         finally:
             out.close()
+        hadoop = self._jvm.org.apache.hadoop.fs
+        rename = getattr(hadoop, "Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.NONE
+        try:
+            hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(draft, path, options)
+        except Py4JJavaError:
+            self._fs.delete(draft, False)
+            if self._fs.exists(path):
+                return False
+            raise
         return True
 
     def _commits(self) -> list[tuple[int, str]]:
@@ -125,6 +141,8 @@ class Warehouse:
     # ------------------------------------------------------------ write
     def _write(self, table: str, df: DataFrame, sort_by: list[str] | None = None) -> str:
         schema, _, part = schemas.ALL_TABLES[table]
+        if self._began is None:
+            self._began = self.snapshot()["version"]
         seg = f"{self.root}/{table}/seg-{uuid.uuid4().hex}"
         out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         if sort_by:
@@ -160,8 +178,13 @@ class Warehouse:
         self._pending_meta.update(kv)
 
     def commit(self) -> int:
-        """Publish every staged table and metadata in one new commit file."""
+        """Publish every staged table and metadata in one new commit file.
+
+        Refused when another writer has committed since the first table was staged.
+        """
         snap = self.snapshot()
+        if self._began not in (None, snap["version"]):
+            raise RuntimeError(f"another writer committed version {snap['version']} of {self.root}")
         tables = dict(snap["tables"])
         tables.update(self._pending)
         meta = dict(snap.get("meta", {}))
@@ -170,12 +193,12 @@ class Warehouse:
         body = json.dumps({"version": version, "tables": tables, "meta": meta})
         if not self._create_text(f"{self.root}/_commits/commit_{version:010d}.json", body):
             raise RuntimeError(f"another writer committed version {version} of {self.root}")
-        self._pending, self._pending_meta = {}, {}
+        self._pending, self._pending_meta, self._began = {}, {}, None
         return version
 
     def rollback(self) -> None:
         """Forget staged writes; their segment folders are never referenced."""
-        self._pending, self._pending_meta = {}, {}
+        self._pending, self._pending_meta, self._began = {}, {}, None
 
     def replace(self, table: str, df: DataFrame, sort_by: list[str] | None = None) -> None:
         self.stage_replace(table, df, sort_by)
