@@ -62,12 +62,16 @@ def _summaries(documents: DataFrame, n: int) -> DataFrame:
                 sizes.append(len(grams))
                 keys.append(_set_hash(grams))
                 distinct[keys[-1]] = grams
-            grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *distinct.values()]), return_counts=True)
-            often = counts >= max(2, counts.sum() / FREQUENT)
+            grams = np.concatenate([np.zeros(0, np.uint64), *distinct.values()])
+            del distinct
+            grams.sort()
+            begin = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[: len(grams)])
+            counts = np.diff(np.append(begin, len(grams)))
+            often = counts >= max(2, len(grams) / FREQUENT)
             nothing = pa.nulls(len(batch), pa.int64())
             yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), nothing, nothing], names=names)
             nothing = pa.nulls(int(often.sum()), pa.int64())
-            yield pa.record_batch([nothing, nothing, nothing, nothing, pa.array(grams[often].view(np.int64)), pa.array(counts[often])], names=names)
+            yield pa.record_batch([nothing, nothing, nothing, nothing, pa.array(grams[begin[often]].view(np.int64)), pa.array(counts[often])], names=names)
 
     names = ["doc_id", "text_hash", "size", "set", "gram", "times"]
     return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(summarise, ", ".join(f"{name} bigint" for name in names))
