@@ -24,6 +24,8 @@ from emporia.llm.words import distinct_spans, gather
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer words are merged with a heap, whose time doesn't grow with the square of their length.
 LONG_WORD = 200
+#: Documents in a block. Larger ones repeat fewer words but take more memory.
+BLOCK_ROWS = 2_500
 _BITS = 20
 
 
@@ -146,7 +148,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = S
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern)
-        for batch in batches:
+        for batch in (whole.slice(k, BLOCK_ROWS) for whole in batches for k in range(0, len(whole), BLOCK_ROWS)):
             spans, documents_spans = distinct_spans(batch["text"])
             place: dict[str, int] = {}
             cut = [[place.setdefault(piece, len(place)) for piece in split.findall(span.decode())] for span in spans]
