@@ -91,7 +91,7 @@ def _prefixes(documents: DataFrame, n: int, percent: int, frequent: np.ndarray)
                     grams = np.concatenate([grams[~late], grams[late]])
                 keys.append(key)
                 sizes.append(len(grams))
-                found.append(grams[: len(grams) - (percent * len(grams) + 99) // 100 + 2])
+                found.append(grams[: len(grams) - (percent * len(grams) + 99) // 100 + 2].copy())
             counts = np.fromiter(map(len, found), np.int64, len(found))
             grams = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
             yield pa.record_batch({"gram": grams, "set": np.repeat(np.array(keys, np.int64), counts), "size": np.repeat(np.array(sizes, np.int64), counts)})
