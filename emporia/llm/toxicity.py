@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.llm.samples import balanced_sample
-from emporia.llm.words import Words, split_words, text_blocks
+from emporia.llm.words import Words, all_words, split_words, text_blocks
 
 WINDOW = 32
 STRIDE = 24
@@ -169,8 +169,7 @@ def train(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, steps: int =
     Without both labels among texts that have words, every score is the share of toxic texts (0 without texts).
     """
     toxic, weights = np.asarray(toxic, np.float32), np.asarray(weights, np.float64)
-    data, offsets = next(((d, o) for _, _, d, o in text_blocks(texts, 1 << 62)), (np.zeros(0, np.uint8), np.zeros(1, int)))
-    words = split_words(data, offsets, lower=True)
+    words = all_words(texts, lower=True)
     random = np.random.default_rng(seed)
     draw = lambda *shape: (random.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
     width = WORD_DIM + CHAR_DIM
@@ -200,7 +199,7 @@ def train(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, steps: int =
         for part in np.array_split(chosen, max(1, len(chosen) // 128))[: steps - step]:
             step += 1
             used, place = np.unique(np.minimum(begin[part] + np.arange(WINDOW)[:, None], len(words.hashes) - 1), return_inverse=True)
-            own = Words(words.data, offsets, words.begin[used], words.end[used], np.array([0, len(used)]), words.hashes[used])
+            own = Words(words.data, words.offsets, words.begin[used], words.end[used], np.array([0, len(used)]), words.hashes[used])
             x, (own_ids, buckets, starts, lengths) = _inputs(model, own)
             logit, kept = _forward(p, x, place.reshape(WINDOW, -1)[0], length[part])
             grad, to_x = _backward(p, x, kept, ((_sigmoid(logit) - toxic[text[part]]) / len(part)).astype(np.float32))

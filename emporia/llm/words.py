@@ -92,6 +92,21 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, plai
     return Words(data, offsets, begin, end, first, hashes)
 
 
+def all_words(texts: pa.Array, lower: bool = False) -> Words:
+    """The words of a bounded sample of texts at once, split block by block."""
+    parts = [split_words(data, offsets, lower) for _, _, data, offsets in text_blocks(texts)]
+    if not parts:
+        return split_words(np.zeros(0, np.uint8), np.zeros(1, np.int64))
+    bytes_before = np.cumsum([0, *(len(one.data) for one in parts)])
+    words_before = np.cumsum([0, *(len(one.hashes) for one in parts)])
+    moved = lambda name, before: [getattr(one, name) + k for one, k in zip(parts, before[:-1], strict=True)]
+    ends = lambda name, before: np.concatenate([[0], *(one[1:] for one in moved(name, before))])
+    return Words(
+        np.concatenate([one.data for one in parts]), ends("offsets", bytes_before), np.concatenate(moved("begin", bytes_before)),
+        np.concatenate(moved("end", bytes_before)), ends("first", words_before), np.concatenate([one.hashes for one in parts]),
+    )
+
+
 def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """A hash of each n consecutive words, whatever text they belong to."""
     count = len(hashes) - n + 1
