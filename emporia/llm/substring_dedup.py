@@ -12,18 +12,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.llm.fm_index import FmIndex
-from emporia.llm.words import gather, mix, sequence_hashes, split_words, text_blocks
+from emporia.llm.words import all_words, gather, mix, sequence_hashes, split_words, text_blocks
 
 #: Bits of the filter of repeated anchors, 16 MB. When it fills up, more segments are moved; none is lost.
 FILTER_BITS = 27
 #: Words in an anchor. Shorter sequences recur by chance, longer ones make more segments.
 ANCHOR_WORDS = 6
-#: Words in one index, unless a single anchor has more.
-INDEX_WORDS = 2_000_000
+#: Bytes of text in one index, unless a single anchor has more.
+INDEX_BYTES = 12_000_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -76,9 +77,9 @@ def _first_documents(min_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
     def search(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows)
-        blobs = table["words"].to_pylist()
-        sizes = np.fromiter(map(len, blobs), np.int64, len(blobs)) // 8
-        known, place = np.unique(np.frombuffer(b"".join(blobs), np.uint64), return_inverse=True)
+        words = all_words(table["words"].combine_chunks().view(pa.string()))
+        sizes = np.diff(words.first)
+        place = np.unique(words.hashes, return_inverse=True)[1]
         ends = np.cumsum(sizes + 1) - 1
         symbols = np.zeros(int(sizes.sum()) + len(sizes), np.int64)
         inner = np.ones(len(symbols), bool)
@@ -101,20 +102,20 @@ def _first_documents(min_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
         parts = [one.tobytes() for one in np.split(first, np.cumsum(runs)[:-1])]
         return pa.record_batch({"segment": table["segment"].combine_chunks(), "firsts": pa.array(parts, pa.binary())})
 
-    held, words, last = [], 0, None
+    held, length, last = [], 0, None
     for batch in batches:
         anchors = batch["anchor"].to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(anchors)) + 1).tolist(), len(batch)] if len(batch) else [0]
-        sizes = np.concatenate([[0], np.cumsum(batch["words"].to_pandas().map(len).to_numpy() // 8)]) if len(batch) else [0]
+        sizes = np.concatenate([[0], np.cumsum(pc.binary_length(batch["words"]).to_numpy())]) if len(batch) else [0]
         begin = 0
         for cut in cuts[:-1]:
-            if words + sizes[cut] - sizes[begin] >= INDEX_WORDS and (cut or anchors[0] != last):
+            if length + sizes[cut] - sizes[begin] >= INDEX_BYTES and (cut or anchors[0] != last):
                 held.append(batch.slice(begin, cut - begin))
                 yield search(held)
-                held, words, begin = [], 0, cut
+                held, length, begin = [], 0, cut
         if len(batch):
             held.append(batch.slice(begin))
-            words, last = words + sizes[-1] - sizes[begin], anchors[-1]
+            length, last = length + sizes[-1] - sizes[begin], anchors[-1]
     if sum(map(len, held)):
         yield search(held)
 
@@ -142,19 +143,19 @@ def find_repeated_passages(documents: DataFrame, folder: str, min_words: int = 5
                 if len(some) == 0:
                     continue
                 anchor, text, begin, sizes = anchor[some], text[some], begin[some], runs[some] + min_words - 1
-                raw = words.hashes.tobytes()
-                blobs = [raw[8 * a : 8 * b] for a, b in zip(begin.tolist(), (begin + sizes).tolist(), strict=True)]
+                raw = data.tobytes()
+                parts = [raw[a:b] for a, b in zip(words.begin[begin].tolist(), words.end[begin + sizes - 1].tolist(), strict=True)]
                 order = mix(np.arange(1, int(sizes.max()) + 1, dtype=np.uint64)) | np.uint64(1)
                 starts = np.cumsum(sizes) - sizes
                 flat = gather(words.hashes, begin, sizes) * order[np.arange(int(sizes.sum())) - np.repeat(starts, sizes)]
                 whole = mix(np.add.reduceat(flat, starts) + sizes.astype(np.uint64))
                 yield pa.record_batch({
                     "anchor": anchor.view(np.int64), "segment": whole.view(np.int64), "doc_id": ids[low + text],
-                    "text_hash": text_hash[low + text], "start": begin - words.first[text], "words": pa.array(blobs, pa.binary()),
+                    "text_hash": text_hash[low + text], "start": begin - words.first[text], "words": pa.array(parts, pa.binary()),
                 })
 
     hashed = keyed.withColumn("text_hash", F.xxhash64("text"))
-    hashed.mapInArrow(segments, "anchor bigint, segment bigint, doc_id bigint, text_hash bigint, start bigint, words binary").write.parquet(folder)
+    hashed.mapInArrow(segments, "anchor bigint, segment bigint, doc_id bigint, text_hash bigint, start bigint, words binary").write.parquet(folder, compression="zstd")
     stored = spark.read.schema("anchor bigint, segment bigint, doc_id bigint, text_hash bigint, start bigint, words binary").parquet(folder)
     distinct = stored.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first_doc"), F.min("words").alias("words"))
     shards = distinct.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "anchor").sortWithinPartitions("anchor")
