@@ -1,9 +1,12 @@
 """Byte-level BPE encoding and decoding by ranked merges in Spark expressions.
 
-Documents are packed into blocks. Each block holds its distinct words as arrays of byte symbols, once each, and higher-order
-functions fold the ranked merges over them: always the pair of lowest rank first, the leftmost of equals. The
-documents then take the ids of their words. The rank map is a literal value of each block: merging symbols a and b
-gives entry `starts[a] + b` of `merges`, which also names a, so a pair without a rank is recognised.
+Documents are packed into blocks. Each block holds the words that are new in its partition as arrays of byte symbols, once
+each, and higher-order functions fold the ranked merges over them: always the pair of lowest rank first, the leftmost
+of equals. The documents then take the ids of their words. The rank map is a literal value of each block: merging symbols
+a and b gives entry `starts[a] + b` of `merges`, which also names a, so a pair without a rank is recognised.
+
+While it is merged, a word is an array of numbers, one for each symbol: the rank of its merge with the next symbol in
+the highest bits, then its first byte's place in the word, then the symbol. The least number is thus the next merge.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import base64
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +29,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Longer words are merged with a heap, whose time doesn't grow with the square of their length.
 LONG_WORD = 200
 #: Documents in a block. Larger ones repeat fewer words but take more memory.
-BLOCK_ROWS = 2_500
-_BITS = 20
+BLOCK_ROWS = 1_000
+#: Distinct words that a task remembers before it begins anew.
+KNOWN_WORDS = 500_000
+#: Bits of a symbol, and of a place in a word of up to LONG_WORD bytes with an end symbol on either side.
+_BITS, _PLACE_BITS = 18, 8
+_LOW = _BITS + _PLACE_BITS
 
 
 @dataclass
@@ -97,37 +105,42 @@ def merge_long(ranks: dict[bytes, int], word: bytes) -> list[int]:
     return [ranks[parts[k]] for k in sorted(parts)]
 
 
-def merge_word(symbols: Column, starts: Column, merges: Column) -> Column:
-    """Fold the ranked merges over one word's symbols. An end symbol on either side spares the edges."""
-    none, rest = 1 << _BITS, F.lit(1 << 30)
-    end = F.array((F.size(starts) - 1).cast("bigint"))
+def unmerged(words: list[np.ndarray], table: RankMap) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all words' symbols before any merge, and how many each word has. An end symbol on either side spares the edges."""
+    end = np.array([len(table.starts) - 1], np.int64)
+    symbols = np.concatenate([np.zeros(0, np.int64), *(part for word in words for part in (end, word, end))])
+    counts = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    place = np.arange(len(symbols)) - np.repeat(np.cumsum(counts) - counts, counts)
+    ranks = table.merges[table.starts[symbols] + np.append(symbols[1:], end)[: len(symbols)]] ^ (symbols << _BITS)
+    ranks[np.cumsum(counts) - 1] = 1 << _BITS
+    return (ranks << _LOW) + (np.minimum(place, (1 << _PLACE_BITS) - 1) << _BITS) + symbols, counts
 
-    def rank(left: Column, right: Column) -> Column:
-        return F.get(merges, F.get(starts, left) + right).bitwiseXOR(F.shiftleft(left, _BITS))
 
-    def begin(_: Column, word: Column) -> Column:
-        ranks = F.transform(F.slice(word, 1, F.size(word) - 1), lambda left, k: rank(left, F.get(word, k + 1)))
-        return F.struct(word.alias("word"), ranks.alias("ranks"))
+def merge_word(word: Column, starts: Column, merges: Column) -> Column:
+    """Fold the ranked merges over the numbers of one word."""
+    symbol, low, rest = (1 << _BITS) - 1, (1 << _LOW) - 1, F.lit(1 << 30)
 
-    def merge(state: Column, _: Column) -> Column:
-        word, ranks = state["word"], state["ranks"]
+    def ranked(number: Column, left: Column, right: Column) -> Column:
+        rank = F.get(merges, F.get(starts, left) + right).bitwiseXOR(F.shiftleft(left, _BITS))
+        return F.shiftleft(rank, _LOW) + number
 
-        def at_place(best: Column, at: Column) -> Column:
-            around = F.array(rank(F.get(word, at - 2), best), rank(best, F.get(word, at + 1)))
-            return F.struct(
-                F.concat(F.slice(word, F.lit(1), at - 1), F.array(best), F.slice(word, at + 2, rest)).alias("word"),
-                F.concat(F.slice(ranks, F.lit(1), at - 2), around, F.slice(ranks, at + 2, rest)).alias("ranks"),
+    def merge(state: Column, _: Column) -> Column:
+        def at_place(at: Column, best: Column) -> Column:
+            both, before = F.shiftright(best, _LOW), F.get(state, at - 2)
+            merged = F.array(
+                ranked(before.bitwiseAND(low), before.bitwiseAND(symbol), both),
+                ranked(best.bitwiseAND(low - symbol) + both, both, F.get(state, at + 1).bitwiseAND(symbol)),
             )
+            return F.concat(F.slice(state, F.lit(1), at - 2), merged, F.slice(state, at + 2, rest))
 
-        def of_rank(best: Column) -> Column:
-            return F.when(best >= none, state).otherwise(F.aggregate(F.array(F.array_position(ranks, best).cast("int")), state, lambda _, at: at_place(best, at)))
+        def of_least(best: Column) -> Column:
+            place = F.array(F.array_position(state, best).cast("int"))
+            return F.when(best >= 1 << (_BITS + _LOW), state).otherwise(F.aggregate(place, state, lambda _, at: at_place(at, best)))
 
-        return F.aggregate(F.array(F.array_min(ranks)), state, lambda _, best: of_rank(best))
+        return F.aggregate(F.array(F.array_min(state)), state, lambda _, best: of_least(best))
 
-    nothing = F.slice(end, 1, 0)
-    padded = F.aggregate(F.array(F.concat(end, symbols, end)), F.struct(nothing.alias("word"), nothing.alias("ranks")), begin)
-    folded = F.aggregate(F.slice(symbols, F.lit(2), rest), padded, merge, lambda state: F.slice(state["word"], F.lit(2), F.size(state["word"]) - 2))
-    return F.when(F.size(symbols) < 2, symbols).otherwise(folded)
+    # longer words come merged
+    return F.when((F.size(word) < 4) | (F.size(word) > LONG_WORD + 2), word).otherwise(F.aggregate(F.slice(word, F.lit(4), rest), word, merge))
 
 
 def _ragged(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
@@ -140,6 +153,8 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = S
     Each match of `pattern` is encoded separately; there are no special tokens. Null and empty texts have no ids. Every
     row comes back, repeated ones too. A column `ids` of the input is replaced. No data is shuffled.
     """
+    if max(ranks.values()) >= (1 << _BITS) - 2:
+        raise ValueError(f"ranks must be below {(1 << _BITS) - 2}")
     table = rank_map(ranks)
     byte_rank = np.array([ranks[bytes([k])] for k in range(256)], np.int64)
     others = [name for name in documents.columns if name not in ("text", "ids")]
@@ -148,9 +163,12 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = S
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern)
+        place: dict[str, int] = {}
         for batch in (whole.slice(k, BLOCK_ROWS) for whole in batches for k in range(0, len(whole), BLOCK_ROWS)):
             spans, documents_spans = distinct_spans(batch["text"])
-            place: dict[str, int] = {}
+            if len(place) > KNOWN_WORDS:
+                place = {}
+            known = len(place)
             cut = [[place.setdefault(piece, len(place)) for piece in split.findall(span.decode())] for span in spans]
             counts = np.fromiter(map(len, cut), np.int64, len(cut))
             flat = np.fromiter((k for one in cut for k in one), np.int32, int(counts.sum()))
@@ -158,33 +176,37 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = S
             every = np.concatenate([np.zeros(0, np.int32), *documents_spans])
             sizes = np.array([counts[one].sum() for one in documents_spans], np.int64)
             words = []
-            for piece in place:
+            for piece in islice(place, known, None):
                 raw = piece.encode()
                 whole = table.ranks.get(raw)
                 words.append([whole] if whole is not None else merge_long(table.ranks, raw) if len(raw) > LONG_WORD else byte_rank[np.frombuffer(raw, np.uint8)])
-            lengths = np.fromiter(map(len, words), np.int64, len(words))
+            numbers, lengths = unmerged(words, table)
             one_row = lambda array: pa.ListArray.from_arrays(pa.array([0, len(array)], pa.int32()), array)
             yield pa.RecordBatch.from_arrays([
                 one_row(batch["row"]),
                 one_row(_ragged(gather(flat, starts[every], counts[every]), sizes)),
-                one_row(_ragged(np.concatenate([np.zeros(0, np.int64), *words]).astype(np.int64), lengths)),
+                pa.array([known]), one_row(_ragged(numbers, lengths)),
                 one_row(pa.array(table.starts)), one_row(pa.array(table.merges)),
-            ], names=["rows", "places", "words", "starts", "merges"])
+            ], names=["rows", "places", "known", "words", "starts", "merges"])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                words, places = batch["words"][k].values, batch["places"][k].values
-                counts = np.diff(words.offsets.to_numpy())
-                ids = words.values.to_numpy(zero_copy_only=False)
-                bounds = places.offsets.to_numpy()
-                every = places.values.to_numpy(zero_copy_only=False)[bounds[0] : bounds[-1]]
-                sizes = np.concatenate([[0], np.cumsum(counts[every])])[bounds - bounds[0]]
-                tokens = gather(ids, words.offsets.to_numpy()[:-1][every], counts[every]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch["rows"][k].values, _ragged(tokens, np.diff(sizes))], names=["row", "ids"])
-
-    blocks = rows.mapInArrow(pack, f"rows: array<{row_kind}>, places: array<array<int>>, words: array<array<bigint>>, starts: array<bigint>, merges: array<bigint>")
-    merged = blocks.select("rows", "places", F.transform("words", lambda word: merge_word(word, F.col("starts"), F.col("merges"))).alias("words"))
+        # blocks come in the order in which the same task packed them
+        ids, counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        for batch, k in ((batch, k) for batch in batches for k in range(len(batch))):
+            words, places = batch["words"][k].values, batch["places"][k].values
+            if batch["known"][k].as_py() == 0:
+                ids, counts = ids[:0], counts[:0]
+            sizes, offsets = np.diff(words.offsets.to_numpy()) - 2, words.offsets.to_numpy()[:-1]
+            merged = gather(words.values.to_numpy(zero_copy_only=False), offsets + 1, sizes) & ((1 << _BITS) - 1)
+            ids, counts = np.concatenate([ids, merged.astype(np.int32)]), np.concatenate([counts, sizes])
+            bounds = places.offsets.to_numpy()
+            every = places.values.to_numpy(zero_copy_only=False)[bounds[0] : bounds[-1]]
+            ends = np.concatenate([[0], np.cumsum(counts[every])])[bounds - bounds[0]]
+            tokens = gather(ids, (np.cumsum(counts) - counts)[every], counts[every])
+            yield pa.RecordBatch.from_arrays([batch["rows"][k].values, _ragged(tokens, np.diff(ends))], names=["row", "ids"])
+
+    blocks = rows.mapInArrow(pack, f"rows: array<{row_kind}>, places: array<array<int>>, known: bigint, words: array<array<bigint>>, starts: array<bigint>, merges: array<bigint>")
+    merged = blocks.select("rows", "places", "known", F.transform("words", lambda word: merge_word(word, F.col("starts"), F.col("merges"))).alias("words"))
     encoded = merged.mapInArrow(unpack, f"row: {row_kind}, ids: array<int>")
     return encoded.select(*[F.col("row")[name].alias(name) for name in others], "ids")
 
