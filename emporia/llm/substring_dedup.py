@@ -170,9 +170,9 @@ def find_repeated_passages(documents: DataFrame, folder: str, min_words: int = 5
             found.append([{"begin": begin + int(runs[a]), "end": begin + int(runs[b]) + min_words} for a, b in zip([0, *(cuts + 1)], [*cuts, -1], strict=True)] if len(runs) else None)
         return pa.array(found, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
 
-    places = stored.select("segment", "doc_id", "text_hash", "start").distinct().join(firsts, "segment")
+    places = stored.select("segment", "doc_id", "text_hash", "start").join(firsts, "segment")
     passages = places.select("doc_id", "text_hash", earlier("doc_id", "start", "firsts").alias("found")).filter("found IS NOT NULL")
-    return passages.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("found")).alias("passages"))
+    return passages.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_set("found")).alias("passages"))
 
 
 def remove_repeated_passages(documents: DataFrame, folder: str, min_words: int = 50) -> DataFrame:
