@@ -42,26 +42,30 @@ class SpanEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
 
-    def spans(self, spans: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all spans in one array, and how many each has."""
+    def spans(self, spans: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all spans in one array, where each span's begin, and how many it has."""
         texts = [span.decode() for span in spans]
         # such spans keep their ids when they stand one after another, so many are encoded in one call
         plain = np.array([text[0].isspace() and not text[-1].isspace() for text in texts], bool)
-        found: list[np.ndarray] = [np.zeros(0, self.kind)] * len(texts)
-        for k in np.flatnonzero(~plain).tolist():
-            found[k] = self._ids(texts[k])
-        for part in np.array_split(np.flatnonzero(plain), plain.sum() // 20_000 + 1):
-            ids = self._ids("".join([texts[k] for k in part.tolist()]))
-            ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum([len(spans[k]) for k in part.tolist()])) + 1
-            for k, one in zip(part.tolist(), np.split(ids, ends[:-1]) if len(part) else [], strict=True):
-                found[k] = one
-        return np.concatenate([np.zeros(0, self.kind), *found]), np.fromiter(map(len, found), np.int64, len(found))
+        lengths, counts = np.fromiter(map(len, spans), np.int64, len(spans)), np.zeros(len(spans), np.int64)
+        together, alone = np.flatnonzero(plain), np.flatnonzero(~plain)
+        found = [np.zeros(0, self.kind)]
+        for k in range(0, len(together), 20_000):
+            part = together[k : k + 20_000]
+            ids = self._ids("".join([texts[one] for one in part.tolist()]))
+            counts[part] = np.diff(np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum(lengths[part])) + 1, prepend=0)
+            found.append(ids)
+        for one in alone.tolist():
+            found.append(self._ids(texts[one]))
+            counts[one] = len(found[-1])
+        order, starts = np.concatenate([together, alone]), np.zeros(len(spans), np.int64)
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        return np.concatenate(found), starts, counts
 
     def column(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in order; none for null and empty texts."""
         spans, places = distinct_spans(texts)
-        ids, counts = self.spans(spans)
-        starts = np.cumsum(counts) - counts
+        ids, starts, counts = self.spans(spans)
         for one in places:
             yield gather(ids, starts[one], counts[one])
 
