@@ -29,9 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Longer words are merged with a heap, whose time doesn't grow with the square of their length.
 LONG_WORD = 200
 #: Documents in a block. Larger ones repeat fewer words but take more memory.
-BLOCK_ROWS = 1_000
+BLOCK_ROWS = 500
 #: Distinct words that a task remembers before it begins anew.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 #: Bits of a symbol, and of a place in a word of up to LONG_WORD bytes with an end symbol on either side.
 _BITS, _PLACE_BITS = 18, 8
 _LOW = _BITS + _PLACE_BITS
