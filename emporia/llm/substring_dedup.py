@@ -4,6 +4,9 @@ Each run of `min_words` words has an anchor, the smallest hash among the six-wor
 of runs with one anchor form segments, and the anchor decides the shard: all places where a passage stands meet in one
 shard, each distinct segment once. An index of the shard is searched for every run of its segments, and tells the
 first document that holds it. Segments whose anchor occurs in a single document are never moved.
+
+A line that many documents share gives one anchor a different segment in each of them. Where these are too many for one
+index, their runs are spread by the hash of the whole run, which equal runs share too.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from emporia.llm.words import all_words, gather, mix, sequence_hashes, split_wor
 FILTER_BITS = 27
 #: Words in an anchor. Shorter sequences recur by chance, longer ones make more segments.
 ANCHOR_WORDS = 6
-#: Bytes of text in one index, unless a single anchor has more.
+#: Bytes of text at which an index is closed. Anchors with more go by single runs, so no index has twice as much.
 INDEX_BYTES = 12_000_000
 _NONE = np.iinfo(np.int64).max
 
@@ -120,6 +123,33 @@ def _first_documents(min_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
         yield search(held)
 
 
+def _single_runs(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of each run of the segments, its place in the segment, and the first document of the segment."""
+    for batch in batches:
+        segment, first_doc = batch["segment"].to_numpy(), batch["first_doc"].to_numpy()
+        for low, high, data, offsets in text_blocks(batch["words"].view(pa.string())):
+            words = split_words(data, offsets)
+            begin, runs = words.first[:-1], np.diff(words.first) - min_words + 1
+            at = gather(np.arange(len(words.hashes)), begin, runs)
+            yield pa.record_batch({
+                "run": sequence_hashes(words.hashes, min_words)[at].view(np.int64), "segment": np.repeat(segment[low:high], runs),
+                "at": at - np.repeat(begin, runs), "first_doc": np.repeat(first_doc[low:high], runs),
+            })
+
+
+def _first_documents_by_run(segments: DataFrame, min_words: int) -> DataFrame:
+    """What `_first_documents` returns, found without an index: no task needs all segments of an anchor."""
+
+    @F.arrow_udf("binary")
+    def packed(firsts: pa.Array) -> pa.Array:
+        return pa.array([one.values.to_numpy().tobytes() for one in firsts], pa.binary())
+
+    runs = segments.mapInArrow(lambda batches: _single_runs(min_words, batches), "run bigint, segment bigint, at bigint, first_doc bigint")
+    lowest = runs.groupBy("run").agg(F.min("first_doc").alias("first"))
+    found = runs.select("run", "segment", "at").join(lowest, "run").groupBy("segment").agg(F.sort_array(F.collect_list(F.struct("at", "first"))).alias("runs"))
+    return found.select("segment", packed("runs.first").alias("firsts"))
+
+
 def find_repeated_passages(documents: DataFrame, folder: str, min_words: int = 50) -> DataFrame:
     """The stretches of each text whose runs of `min_words` words also stand in a document of smaller doc_id.
 
@@ -158,8 +188,16 @@ def find_repeated_passages(documents: DataFrame, folder: str, min_words: int = 5
     hashed.mapInArrow(segments, "anchor bigint, segment bigint, doc_id bigint, text_hash bigint, start bigint, words binary").write.parquet(folder, compression="zstd")
     stored = spark.read.schema("anchor bigint, segment bigint, doc_id bigint, text_hash bigint, start bigint, words binary").parquet(folder)
     distinct = stored.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first_doc"), F.min("words").alias("words"))
-    shards = distinct.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "anchor").sortWithinPartitions("anchor")
+    # copies count here too, so this finds every anchor that is too large, and few others
+    large = stored.groupBy("anchor").agg(F.sum(F.octet_length("words")).alias("size")).filter(F.col("size") > INDEX_BYTES).select("anchor").collect()
+    indexed = distinct
+    if large:
+        spread = F.broadcast(spark.createDataFrame(large, "anchor bigint"))
+        indexed = distinct.join(spread, "anchor", "left_anti")
+    shards = indexed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "anchor").sortWithinPartitions("anchor")
     firsts = shards.mapInArrow(lambda batches: _first_documents(min_words, batches), "segment bigint, firsts binary")
+    if large:
+        firsts = firsts.union(_first_documents_by_run(distinct.join(spread, "anchor", "left_semi"), min_words))
 
     @F.arrow_udf("array<struct<begin: bigint, end: bigint>>")
     def earlier(doc_id: pa.Array, start: pa.Array, firsts: pa.Array) -> pa.Array:

@@ -84,6 +84,34 @@ def test_repeated_passages_are_cut_from_later_documents(spark, odd_documents):
     assert substring_dedup.remove_repeated_passages(empty(odd_documents), work_dir(spark, "t")).count() == 0
 
 
+def test_a_line_in_many_documents_does_not_fill_one_index(spark, monkeypatch):
+    line = prose(50_000, 16)
+    texts = [f"{prose(k, 30)} {line} {prose(k + 1_000, 30)}" for k in range(100)]
+    texts += [prose(50_001, 40), prose(50_002, 20) + " " + prose(50_001, 40)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    most, search = 4_000, substring_dedup._first_documents
+
+    def bounded(min_words, batches):
+        sizes, kept = {}, list(batches)
+        for batch in kept:
+            for anchor, words in zip(batch["anchor"].to_pylist(), batch["words"].to_pylist(), strict=True):
+                sizes[anchor] = sizes.get(anchor, 0) + len(words)
+        assert max(sizes.values(), default=0) <= most, "one anchor fills an index"
+        yield from search(min_words, iter(kept))
+
+    monkeypatch.setattr(substring_dedup, "INDEX_BYTES", most)
+    monkeypatch.setattr(substring_dedup, "_first_documents", bounded)
+    cut = {r.doc_id: r.text.split() for r in substring_dedup.remove_repeated_passages(documents, work_dir(spark, "t"), 13).collect()}
+    earlier: set = set()
+    for doc, text in enumerate(texts):
+        words = text.split()
+        runs = [tuple(words[k : k + 13]) for k in range(len(words) - 12)]
+        gone = {k + step for k, run in enumerate(runs) if run in earlier for step in range(13)}
+        assert cut[doc] == [word for k, word in enumerate(words) if k not in gone]
+        assert len(gone) >= 16 or doc in (0, 100)
+        earlier |= set(runs)
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item = prose(7, 40).split()
     texts = [" ".join([prose(8, 50), *item]), " ".join([*item[20:], prose(9, 9), *item[:20]]).upper(), prose(10, 90), None, "", " ".join(item[:15])]
