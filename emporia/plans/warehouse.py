@@ -32,8 +32,9 @@ _COMMIT = re.compile(r"^commit_(\d{10})\.json$")
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: dict | None = None):
         self.spark = spark
+        self.tables = tables or schemas.ALL_TABLES
         self.root = root.rstrip("/")
         self._jvm = spark._jvm
         conf = spark._jsc.hadoopConfiguration()
@@ -100,7 +101,7 @@ class Warehouse:
 
     # ------------------------------------------------------------ read
     def schema(self, table: str) -> T.StructType:
-        return schemas.ALL_TABLES[table][0]
+        return self.tables[table][0]
 
     def segments(self, table: str, pending: bool = False) -> list[str]:
         if pending and table in self._pending:
@@ -114,7 +115,7 @@ class Warehouse:
         schema = self.schema(table)
         if not segs:
             return self.spark.createDataFrame([], schema)
-        if not schemas.ALL_TABLES[table][2]:
+        if not self.tables[table][2]:
             return self.spark.read.schema(schema).parquet(*segs).select(*schema.fieldNames())
         # Partitioned segments are separate roots: each is read with itself as base
         # path (an appended segment may hold no partitions at all), then stacked.
@@ -140,7 +141,7 @@ class Warehouse:
 
     # ------------------------------------------------------------ write
     def _write(self, table: str, df: DataFrame, sort_by: list[str] | None = None) -> str:
-        schema, _, part = schemas.ALL_TABLES[table]
+        schema, _, part = self.tables[table]
         if self._began is None:
             self._began = self.snapshot()["version"]
         seg = f"{self.root}/{table}/seg-{uuid.uuid4().hex}"

@@ -168,4 +168,10 @@ MART_TABLES = {
     "dm_daily_active_users": (DM_DAILY_ACTIVE_USERS, ["date"], None),
 }
 ALL_TABLES = {**STAGING_TABLES, **STAR_TABLES, **QUARANTINE_TABLES, **MART_TABLES}
+# Tables of the event dedup within a watermark, in a warehouse of their own.
+EVENT_STREAM_TABLES = {
+    "events": (EVENTS, ["event_id"], None),
+    "late_events": (T.StructType([*EVENTS.fields, T.StructField("batch_id", T.LongType(), True)]), ["_id"], None),
+    "recent_events": (_schema(("event_id", S, True), ("arrived", TS, True)), ["event_id"], None),
+}
 INGEST_TABLES = [*STAGING_TABLES, *STAR_TABLES, *QUARANTINE_TABLES]
