@@ -200,10 +200,12 @@ def group_similar(documents: DataFrame, folder: str, words: int = 5, percent: in
 def keep_one_of_each_group(documents: DataFrame, folder: str, words: int = 5, percent: int = 80) -> DataFrame:
     """`documents` without those similar to one of smaller doc_id, directly or through others, and without repeated rows.
 
-    Rows with null or blank text or a null doc_id stay.
+    Rows with null or blank text or a null doc_id stay, repeated ones too.
     """
     found = group_similar(documents, folder, words, percent).filter("component_id != doc_id")
     gone = found.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_gone")).distinct()
     hashed = documents.withColumn("_text", F.xxhash64("text"))
     kept = hashed.join(gone, (F.col("doc_id").cast("long") == F.col("_doc")) & (F.col("_text") == F.col("_gone")), "left_anti")
-    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text")
+    comparable = F.col("doc_id").isNotNull() & F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    own = F.when(~comparable, F.monotonically_increasing_id())
+    return kept.withColumn("_own", own).dropDuplicates(["doc_id", "_text", "_own"]).drop("_text", "_own")

@@ -65,6 +65,14 @@ def test_one_document_of_each_group_stays(spark, odd_documents):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [0, 3, 4, 5, 6, 7, 9, 10, 11, 12, 13]
 
 
+def test_rows_that_cannot_be_compared_all_stay(spark):
+    text = prose(1, 40)
+    rows = [(None, None, "a"), (None, None, "b"), (None, text, "c"), (None, text, "d"), (1, " ", "e"), (1, " ", "f"), (2, text, "g"), (2, text, "g")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = ngram_join.keep_one_of_each_group(documents, work_dir(spark, "t"))
+    assert sorted(row.source for row in kept.collect()) == list("abcdefg")
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark, odd_documents):
     documents = {r.doc_id: WORD.findall(r.text or "") for r in odd_documents.collect() if r.doc_id is not None}
     first: dict = {}
