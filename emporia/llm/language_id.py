@@ -86,11 +86,13 @@ def decode(model: LanguageCodes, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
 def fit_languages(documents: DataFrame, learn: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageCodes:
     """Fit on about `per_language` texts of each non-null `lang` among the rows where `learn` is true.
 
-    With many languages each has fewer, so that at most about MOST_SAMPLED texts reach the driver.
+    With many languages each has fewer, so that at most about MOST_SAMPLED texts reach the driver. Rows are drawn by
+    doc_id, those without one by their text.
     """
     rows = documents.filter(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     kinds = rows.select("lang").distinct().count()
-    chosen = balanced_sample(rows.select("doc_id", "lang", "text"), "lang", min(per_language, MOST_SAMPLED // max(kinds, 1)), "doc_id")
+    keyed = rows.select("doc_id", "lang", "text", F.when(F.col("doc_id").isNull(), F.col("text")).alias("spare"))
+    chosen = balanced_sample(keyed, "lang", min(per_language, MOST_SAMPLED // max(kinds, 1)), "doc_id", "spare")
     found = chosen.select("text", "lang").toArrow()
     return train(found["text"].combine_chunks(), found["lang"].to_pylist())
 

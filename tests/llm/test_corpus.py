@@ -197,6 +197,12 @@ def test_the_network_learns_words_that_mark_toxic_texts(spark, odd_documents):
     assert toxicity.score_toxicity(odd_documents, toxicity.fit_toxicity(documents, empty(labels))).filter("toxicity > 0.01").count() == 0
 
 
+def test_texts_without_an_id_are_sampled_too(spark, monkeypatch):
+    documents = spark.createDataFrame([(None, prose(k, 10), "aa") for k in range(1_000)], "doc_id long, text string, lang string")
+    monkeypatch.setattr(language_id, "train", lambda texts, languages: len(texts))
+    assert 50 < language_id.fit_languages(documents, F.lit(True), per_language=100) < 150
+
+
 def test_languages_and_grades_are_told_apart(spark, odd_documents):
     ends = {"aa": "ixa", "bb": "oth", "cc": "uun"}
     rows = [(k, " ".join(word + ends[lang] for word in prose(k, 25).split()), lang) for k in range(300) for lang in [list(ends)[k % 3]]]
