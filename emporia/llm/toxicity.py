@@ -2,9 +2,9 @@
 
 Each word enters as a learned word vector (words seen in training) beside the mean of its learned character
 trigram vectors (any word). A gated recurrent unit reads each window of 32 words in both directions, attention
-pools its states into one logit, and a text's score is that of its most toxic window. Windows overlap by a quarter and
-cover the whole text. The network is fitted in numpy on a bounded sample of labelled texts and applied in
-Arrow batches; it weighs about a megabyte, whatever the size of the corpus.
+pools its states into one logit, and a text's score is that of its most toxic window. Windows overlap by half and
+cover the whole text, so any 17 words in a row stand in one window. The network is fitted in numpy on a bounded
+sample of labelled texts and applied in Arrow batches; it weighs about a megabyte, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from emporia.llm.samples import balanced_sample
 from emporia.llm.words import Words, all_words, split_words, text_blocks
 
 WINDOW = 32
-STRIDE = 24
+STRIDE = WINDOW // 2
 HIDDEN = 8
 WORD_DIM = 8
 CHAR_DIM = 8

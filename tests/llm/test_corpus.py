@@ -197,6 +197,12 @@ def test_the_network_learns_words_that_mark_toxic_texts(spark, odd_documents):
     assert toxicity.score_toxicity(odd_documents, toxicity.fit_toxicity(documents, empty(labels))).filter("toxicity > 0.01").count() == 0
 
 
+def test_every_passage_of_half_a_window_stands_in_one_window():
+    begin, length, _ = toxicity._windows(np.array([0, 200]))
+    for start in range(200 - 16):
+        assert ((begin <= start) & (start + 17 <= begin + length)).any()
+
+
 def test_texts_without_an_id_are_sampled_too(spark, monkeypatch):
     documents = spark.createDataFrame([(None, prose(k, 10), "aa") for k in range(1_000)], "doc_id long, text string, lang string")
     monkeypatch.setattr(language_id, "train", lambda texts, languages: len(texts))
