@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from emporia.llm.cross_polytope import nearest_by_cosine, usable_vectors
 from emporia.llm.decontamination import find_benchmark_overlaps
 from emporia.llm.language_id import fit_languages, predict_language
 from emporia.llm.ngram_join import group_similar
 from emporia.llm.quality import fit_quality, grade_quality
+from emporia.llm.resampling import rank_by_resemblance
 from emporia.llm.samples import fold
 from emporia.llm.sharding import place_on_shards
 from emporia.llm.token_files import read_token_files, write_token_files
 from emporia.llm.substring_dedup import remove_repeated_passages
 from emporia.llm.toxicity import fit_toxicity, score_toxicity
 from emporia.llm.vector_search import quantized, top_inner_products
+from emporia.llm.whitening import whitened_components, whole_vectors
 from emporia.session import work_dir
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
@@ -105,3 +108,20 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document: texts whose sets of four-word n-grams share at least 85 percent are linked."""
     found = group_similar(table(spark, folder, "documents"), work_dir(spark, "similar"), words=4, percent=85)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the twentieth of the documents drawn by it."""
+    return rank_by_resemblance(table(spark, folder, "documents"), table(spark, folder, "benchmark"), work_dir(spark, "resampling"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first sixteen whitened components of every embedding, on components rounded to 1/64."""
+    vectors = whole_vectors(table(spark, folder, "embeddings"), scale=64, offset=1_000_000)
+    return whitened_components(vectors, work_dir(spark, "whitening"))
+
+
+def neighbours_by_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """About the five nearest embeddings by cosine of every fiftieth embedding."""
+    vectors = usable_vectors(table(spark, folder, "embeddings"))
+    return nearest_by_cosine(vectors, vectors.filter(F.col("vec_id") % 50 == 0), work_dir(spark, "neighbours"))

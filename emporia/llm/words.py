@@ -65,8 +65,8 @@ def text_blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int,
         row = to
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, plain: bool = False) -> Words:
-    """Words of the texts that lie one after another in `data`; `lower` hashes A-Z as a-z, `plain` drops punctuation."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, plain: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Which bytes of `data` belong to words, where words begin and end, and the number of words before each text."""
     n = len(data)
     inside = ~(_SEPARATOR_PLAIN if plain else _SEPARATOR)[data]
     before = np.empty(n + 1, bool)
@@ -77,7 +77,13 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, plai
     after[n], after[:n] = False, inside
     after[offsets] = False
     end = np.flatnonzero(inside & ~after[1:]) + 1
-    first = np.searchsorted(begin, offsets)
+    return inside, begin, end, np.searchsorted(begin, offsets)
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, plain: bool = False) -> Words:
+    """Words of the texts that lie one after another in `data`; `lower` hashes A-Z as a-z, `plain` drops punctuation."""
+    n = len(data)
+    inside, begin, end, first = word_bounds(data, offsets, plain)
     if len(begin) == 0:
         return Words(data, offsets, begin, end, first, np.zeros(0, np.uint64))
     length = end - begin
@@ -133,7 +139,7 @@ def split_spans(data: np.ndarray, offsets: np.ndarray) -> Words:
     """
     n = len(data)
     word = split_words(data, offsets)
-    last, before, third = (np.where(word.end >= k, data[word.end - k] if n else 0, 0) for k in (1, 2, 3))
+    last, before, third = (np.where(word.end >= k, data[np.maximum(word.end - k, 0)] if n else 0, 0) for k in (1, 2, 3))
     spaced = (before == 0xC2) & ((last == 0x85) | (last == 0xA0)) | (third == 0xE1) & (before == 0x9A) | (third == 0xE2) & (before <= 0x81) | (third == 0xE3) & (before == 0x80)
     cut = np.zeros(n + 1, bool)
     cut[word.end[~spaced]] = True
