@@ -84,7 +84,11 @@ class _Best:
     def meet(self, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, unit: np.ndarray) -> None:
         near = self.unit[queries] @ unit.T
         near[self.ids[queries][:, None] == ids] = -np.inf
-        one, other = np.nonzero(near >= np.maximum(self.beat[queries] - _ROUNDING, -2)[:, None])
+        least = self.beat[queries]
+        if len(ids) > self.k and np.isneginf(least).any():
+            # only this block's own k nearest matter, so few pairs are compared exactly
+            least = np.maximum(least, np.partition(near, len(ids) - self.k, axis=1)[:, len(ids) - self.k])
+        one, other = np.nonzero(near >= np.maximum(least - _ROUNDING, -2)[:, None])
         if len(one) == 0:
             return
         whose = np.concatenate([self.whose, queries[one]])
