@@ -87,7 +87,7 @@ def upsert_order_items(spark: SparkSession, folder: str) -> DataFrame:
 def insert_new_events(spark: SparkSession, folder: str) -> DataFrame:
     v = V.valid_rows(sources(spark, folder)["events"], "events")
     wh = new_warehouse(spark, "stg_shop_events")
-    out = wh.stage_append("stg_shop_events", merge.new_events(v, None, RUN_TS))
+    out = wh.stage_append("stg_shop_events", merge.new_events(v, RUN_TS))
     wh.commit()
     return out.select(*schemas.STG_EVENTS.fieldNames())
 

@@ -40,11 +40,9 @@ def calendar_for(spark: SparkSession, run_date: dt.date) -> DataFrame:
     return dim_date(spark, lo, hi)
 
 
-def extend_calendar(existing: DataFrame | None, new_days: DataFrame) -> DataFrame:
-    """Adds the days that are missing and leaves existing ones untouched."""
-    if existing is None:
-        return new_days
-    return existing.unionByName(new_days.join(existing.select("date"), "date", "left_anti"))
+def missing_days(existing: DataFrame | None, days: DataFrame) -> DataFrame:
+    """The days that the calendar lacks; it is small whatever the data volume."""
+    return days if existing is None else days.join(F.broadcast(existing.select("date")), "date", "left_anti")
 
 
 def dim_products(staged_products: DataFrame) -> DataFrame:
@@ -69,47 +67,29 @@ def _differs(a: str, b: str) -> Column:
     return out
 
 
-def update_user_dimension(existing: DataFrame | None, staged_users: DataFrame, run_date: dt.date,
+def changed_user_versions(existing: DataFrame | None, staged_users: DataFrame, run_date: dt.date,
                           mode: str = "changes") -> DataFrame:
-    """One run of the type 2 user dimension.
+    """The rows that one run adds to the type 2 user dimension, with ``_change``: opened (insert) and closed (update) ones.
 
-    ``mode="changes"`` closes a current version only when a tracked column changed
-    (nulls equal nulls) and opens the next one; unchanged users are left alone.
-    ``mode="snapshot"`` closes every current version and reopens every staged user,
-    changed or not.
+    ``existing`` needs to hold the versions of the staged users only. ``mode="changes"`` closes a current version
+    only when a tracked column changed (nulls equal nulls) and opens the next one. ``mode="snapshot"`` closes every
+    staged user's version and opens another, changed or not.
     """
-    staged = staged_users.select("user_id", *TRACKED, F.lit(True).alias("_staged"))
-    if existing is None:
-        return _version_row(staged, F.lit(1), run_date).select(*DIM_USER_COLUMNS)
-    is_cur = F.coalesce(F.col("is_current"), F.lit(False))
-    history = existing.where(~is_cur)
-    current = existing.where(is_cur).withColumn("_current", F.lit(True))
-    top = existing.groupBy("user_id").agg(F.max("version").alias("top_version"))
-    j = (staged.alias("s")
-         .join(current.alias("c"), "user_id", "full")
-         .join(top.alias("t"), "user_id", "left"))
-    in_stage = F.coalesce(F.col("s._staged"), F.lit(False))
-    has_current = F.coalesce(F.col("c._current"), F.lit(False))
-    if mode == "snapshot":
-        opens = in_stage
-    elif mode == "changes":
-        opens = in_stage & (~has_current | _differs("s", "c"))
-    else:
+    if mode not in ("changes", "snapshot"):
         raise ValueError(f"unknown mode {mode!r}")
-    close = has_current & opens
-    kept_current = j.where(has_current).select(
-        "user_id",
-        *[F.col(f"c.{c}").alias(c) for c in DIM_USER_COLUMNS if c not in ("user_id", "valid_to", "is_current")],
-        F.when(close, F.lit(run_date)).otherwise(F.col("c.valid_to")).alias("valid_to"),
-        F.when(close, F.lit(False)).otherwise(F.col("c.is_current")).alias("is_current"),
-    )
-    opened = j.where(opens).select(
-        "user_id", *[F.col(f"s.{c}").alias(c) for c in TRACKED],
-        (F.coalesce(F.col("t.top_version"), F.lit(0)) + 1).cast("int").alias("next_version"))
-    opened = _version_row(opened, F.col("next_version"), run_date)
-    return (history.select(*DIM_USER_COLUMNS)
-            .unionByName(kept_current.select(*DIM_USER_COLUMNS))
-            .unionByName(opened.select(*DIM_USER_COLUMNS)))
+    staged = staged_users.select("user_id", *TRACKED)
+    if existing is None:
+        return _version_row(staged, F.lit(1), run_date).withColumn("_change", F.lit("insert"))
+    top = existing.groupBy("user_id").agg(F.max_by(F.struct(*DIM_USER_COLUMNS), "version").alias("c"))
+    j = staged.alias("s").join(top, "user_id", "left")
+    is_current = F.coalesce(F.col("c.is_current"), F.lit(False))
+    if mode == "changes":
+        j = j.where(~is_current | _differs("s", "c"))
+    closed = j.where(is_current).select("c.*").withColumns(
+        {"valid_to": F.lit(run_date), "is_current": F.lit(False), "_change": F.lit("update")})
+    opened = j.select("user_id", *[F.col(f"s.{c}").alias(c) for c in TRACKED],
+                      (F.coalesce(F.col("c.version"), F.lit(0)) + 1).cast("int").alias("next_version"))
+    return closed.unionByName(_version_row(opened, F.col("next_version"), run_date).withColumn("_change", F.lit("insert")))
 
 
 def user_versions_from_states(states: DataFrame) -> DataFrame:

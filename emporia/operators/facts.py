@@ -1,8 +1,10 @@
 """Sales and event facts, built insert-only from staging and the dimensions.
 
 A staged order line enters the sales fact once its order, the order's user, its
-product and its date are all known; until then it waits and is retried on every
-run. Loaded lines are never updated. Joins against the calendar broadcast it: the
+product and its date are all known. Until then it stands on a stored list of waiting
+lines, and only a new user, product or calendar day that it waits for releases it, so a
+run looks at its own lines and at released ones, never at all staged lines or at the
+fact. Events wait for their user and day alike. Loaded rows are never updated. Joins against the calendar broadcast it: the
 calendar has one row per day over a few years, so its size is fixed by
 construction. The other dimension joins are left to adaptive execution, which
 broadcasts a side only when its measured size is under the threshold and otherwise
@@ -34,23 +36,38 @@ def current_users(dim_users: DataFrame) -> DataFrame:
     return dim_users.where(F.coalesce(F.col("is_current"), F.lit(False))).select("user_id", "user_sk")
 
 
-def new_sales(items: DataFrame, orders: DataFrame, dim_users: DataFrame, dim_products: DataFrame,
-              dim_date: DataFrame, existing: DataFrame | None, run_date: dt.date,
-              run_ts: dt.datetime) -> DataFrame:
-    """Lines to append to the sales fact in this run."""
+def locate_sales(lines: DataFrame, dim_users: DataFrame, dim_products: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Order lines with the keys of their user's current version, product and day; null where one is missing."""
     cal = F.broadcast(dim_date.select(F.col("date").alias("sale_date"), "date_sk"))
-    lines = (order_lines(items, orders)
-             .join(cal, "sale_date")
-             .join(current_users(dim_users), "user_id")
-             .join(dim_products.select("product_id", "product_sk"), "product_id"))
-    if existing is not None:
-        lines = lines.join(existing.select("order_id", "product_id"), ["order_id", "product_id"], "left_anti")
-    return lines.select(
+    return (lines.join(cal, "sale_date", "left")
+            .join(current_users(dim_users), "user_id", "left")
+            .join(dim_products.select("product_id", "product_sk"), "product_id", "left")
+            .withColumn("complete", F.col("date_sk").isNotNull() & F.col("user_sk").isNotNull() & F.col("product_sk").isNotNull()))
+
+
+def sales_rows(located: DataFrame, run_date: dt.date, run_ts: dt.datetime) -> DataFrame:
+    """The rows of the sales fact for the lines whose keys are all known."""
+    return located.where("complete").select(
         surrogate_key("order_id", "product_id").alias("sale_sk"), "user_sk", "product_sk", "order_id",
         "product_id", "user_id", "sale_date", "quantity", F.col("total").alias("amount"),
         F.lit(run_date).alias("load_date"), F.lit(run_ts).cast("timestamp").alias("loaded_at"), "date_sk")
 
 
+def waiting_rows(located: DataFrame, released: bool, *columns: str) -> DataFrame:
+    """What a run changes on the list of waiting rows: those that begin to wait, and with ``released`` those that no longer do."""
+    rows = located if released else located.where(~F.col("complete"))
+    return rows.select(*columns, (~F.col("complete")).alias("waiting"))
+
+
+def released_by(waiting: DataFrame, *news: DataFrame) -> DataFrame:
+    """Waiting rows that may be complete now: those that name a new user, product or day."""
+    rows, out = waiting.where("waiting"), None
+    for new in news:
+        part = rows.join(new, new.columns, "left_semi")
+        out = part if out is None else out.unionByName(part)
+    return out.drop("waiting").distinct()
+
+
 def pending_sales(items: DataFrame, orders: DataFrame, staged_users: DataFrame, staged_products: DataFrame,
                   fact: DataFrame) -> DataFrame:
     """Staged lines not in the fact, with what they are waiting for."""
@@ -70,16 +87,18 @@ def pending_sales(items: DataFrame, orders: DataFrame, staged_users: DataFrame,
         (~F.coalesce(F.col("_product"), F.lit(False))).alias("missing_product"))
 
 
-def new_events(events: DataFrame, dim_users: DataFrame, dim_date: DataFrame, existing: DataFrame | None,
-               run_date: dt.date, run_ts: dt.datetime) -> DataFrame:
-    """Staged events to append to the event fact in this run; the time of day is dropped."""
+def locate_events(events: DataFrame, dim_users: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Events with the keys of their user's current version and day; null where one is missing. The time of day is dropped."""
     cal = F.broadcast(dim_date.select(F.col("date").alias("event_date"), "date_sk"))
-    ev = (events.withColumn("event_date", F.to_date("timestamp"))
-          .join(cal, "event_date")
-          .join(current_users(dim_users), "user_id"))
-    if existing is not None:
-        ev = ev.join(existing.select("event_id"), "event_id", "left_anti")
-    return ev.select(
+    return (events.withColumn("event_date", F.to_date("timestamp"))
+            .join(cal, "event_date", "left")
+            .join(current_users(dim_users), "user_id", "left")
+            .withColumn("complete", F.col("date_sk").isNotNull() & F.col("user_sk").isNotNull()))
+
+
+def event_rows(located: DataFrame, run_date: dt.date, run_ts: dt.datetime) -> DataFrame:
+    """The rows of the event fact for the events whose keys are all known."""
+    return located.where("complete").select(
         surrogate_key("event_id").alias("event_sk"), "user_sk", "event_id", "user_id", "event_date",
         "event_type", "session_id", "page", "device", "browser", "referrer",
         F.lit(run_date).alias("load_date"), F.lit(run_ts).cast("timestamp").alias("loaded_at"), "date_sk")

@@ -75,6 +75,24 @@ def _replay_merge(batch: DataFrame, keys, latest, first, order, first_order, loa
     return merged.select(*out)
 
 
+def onto_known(batch: DataFrame, known: DataFrame, keys: list[str], first: list[str]) -> DataFrame:
+    """The new state of the rows that a merged batch touches, and in ``_change`` what it did to them.
+
+    ``known`` holds the current rows of the batch's keys. ``first`` columns keep their known values, the others take
+    those of the batch. A row is updated only if a value other than ``loaded_at`` differs; nulls equal nulls.
+    """
+    rest = [c for c in batch.columns if c not in keys]
+    j = batch.join(known.select(*keys, F.struct(*rest).alias("_known")), keys, "left")
+    is_new = F.col("_known").isNull()
+    differs = F.lit(False)
+    for c in rest:
+        if c not in first and c != "loaded_at":
+            differs = differs | ~F.col(c).eqNullSafe(F.col(f"_known.{c}"))
+    values = [F.when(is_new, F.col(c)).otherwise(F.col(f"_known.{c}")).alias(c) if c in first else F.col(c)
+              for c in batch.columns]
+    return j.select(*values, F.when(is_new, "insert").when(differs, "update").otherwise("same").alias("_change"))
+
+
 USER_LATEST = ["first_name", "last_name", "email", "phone", "country", "age", "is_active", "lifetime_value"]
 USER_FIRST = ["registration_date", "created_at", "first_arrival_at"]
 USER_COLUMNS = ["user_id", *USER_LATEST[:6], "registration_date", "is_active", "lifetime_value", "created_at",
@@ -144,9 +162,6 @@ def first_arrivals(valid_events: DataFrame) -> DataFrame:
     return firsts.select("event_id", *[F.col(f"_row.{c}").alias(c) for c in rest], "_id")
 
 
-def new_events(valid_events: DataFrame, target: DataFrame | None, run_ts: dt.datetime) -> DataFrame:
-    """Events whose id is not staged yet, first arrival winning; to be appended."""
-    firsts = first_arrivals(valid_events)
-    if target is not None:
-        firsts = firsts.join(target.select("event_id"), "event_id", "left_anti")
-    return firsts.select(*EVENT_COLUMNS, F.lit(run_ts).cast("timestamp").alias("loaded_at"))
+def new_events(valid_events: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """One staged row for each event id of a batch, its first arrival winning."""
+    return first_arrivals(valid_events).select(*EVENT_COLUMNS, F.lit(run_ts).cast("timestamp").alias("loaded_at"))

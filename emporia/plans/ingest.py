@@ -1,10 +1,11 @@
 """One ingest run: validate a batch, quarantine rejects, merge staging, build the star.
 
 ``ingest`` works against whatever the warehouse already holds, so the same code
-serves a first load, a scheduled daily run and a streaming micro-batch. Each step
-writes its table into a fresh segment and reads it back, which cuts the lineage
-between steps; nothing is visible until the single commit at the end, so a run that
-fails part-way can simply be run again.
+serves a first load, a scheduled daily run and a streaming micro-batch. What a run reads
+and writes follows its batch: each step stores the rows that the batch changes, looks up
+only the keys that it names, and hands those rows on to the next step. No table is
+rewritten, and of a large table only matching rows are shuffled. Nothing is visible until
+the single commit at the end, so a run that fails part-way can simply be run again.
 """
 
 from __future__ import annotations
@@ -33,42 +34,101 @@ def quarantine_rows(frames: dict[str, DataFrame], run_ts: dt.datetime) -> DataFr
     return out.withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))
 
 
-def merge_quarantine(existing: DataFrame | None, new: DataFrame) -> DataFrame:
-    """New rejects replace earlier rows of the same document, so a replay adds nothing."""
-    if existing is None:
-        return new
-    keep = existing.join(new.select("collection", "_id").distinct(), ["collection", "_id"], "left_anti")
-    return keep.unionByName(new)
+def append_new(wh: Warehouse, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Appends the rows whose keys the table lacks; returns those rows."""
+    if wh.exists(table):
+        rows = wh.keep(rows)
+        known = wh.read_matching(table, rows.select(*keys).distinct()).select(*keys)
+        rows = rows.join(known.distinct(), keys, "left_anti")
+    wh.stage_append(table, rows)
+    return wh.staged(table)
+
+
+def _merge(wh: Warehouse, table: str, batch: DataFrame, first: tuple = ()) -> DataFrame:
+    """Merges a batch with one row per key into the table; returns the rows it touched, with ``_change``."""
+    keys = wh.tables[table][1]
+    if wh.exists(table):
+        batch = wh.keep(batch)
+        known = wh.read_matching(table, batch.select(*keys))
+        batch = merge.onto_known(batch, known, keys, list(first))
+    wh.stage_append(table, batch)
+    return wh.staged(table)
+
+
+def _inserted(rows: DataFrame, *columns) -> DataFrame:
+    return rows.where(F.col("_change") == "insert").select(*columns)
+
+
+def _released(wh: Warehouse, waiting: str, fact: str, staged: DataFrame, news: list[DataFrame]) -> DataFrame:
+    """Waiting rows to look at again. A warehouse that was filled without the list of waiting rows gets it now."""
+    keys = wh.tables[waiting][1]
+    if wh.exists(waiting):
+        return wh.keep(facts.released_by(wh.read(waiting), *news))
+    columns = [c for c in wh.schema(waiting).fieldNames() if c != "waiting"]
+    return wh.keep(staged.join(wh.read(fact).select(*keys), keys, "left_anti").select(*columns))
+
+
+def _load_sales(wh: Warehouse, items: DataFrame, orders: DataFrame, news: list[DataFrame], run_date: dt.date,
+                run_ts: dt.datetime) -> None:
+    """Loads the run's new lines and those that its new users, products and days release; the others wait."""
+    keys = ["order_id", "product_id"]
+    lines = facts.order_lines(_inserted(items, *keys, "quantity", "total"), orders)
+    again = wh.exists("dds_fact_sales")
+    if again:
+        earlier = facts.order_lines(wh.read("stg_shop_order_items"), wh.read("stg_shop_orders"))
+        freed = _released(wh, "waiting_sales", "dds_fact_sales", earlier, news)
+        staged = wh.read_matching("stg_shop_order_items", freed.select(*keys), pending=True)
+        lines = wh.keep(lines.unionByName(staged.select(*keys, "quantity", "total").join(freed, keys)))
+        users = wh.read_matching("dds_dim_users", lines.select("user_id").distinct(), pending=True)
+        products = wh.read_matching("dds_dim_products", lines.select("product_id").distinct(), pending=True)
+    else:
+        users, products = (wh.read(t, pending=True) for t in ("dds_dim_users", "dds_dim_products"))
+    located = facts.locate_sales(lines, users, products, wh.read("dds_dim_date", pending=True))
+    wh.stage_append("dds_fact_sales", facts.sales_rows(located, run_date, run_ts))
+    wh.stage_append("waiting_sales", facts.waiting_rows(located, again, *keys, "user_id", "sale_date"))
+
+
+def _load_events(wh: Warehouse, events: DataFrame, news: list[DataFrame], run_date: dt.date, run_ts: dt.datetime) -> None:
+    """Loads the run's new events and those that its new users and days release; the others wait."""
+    events = events.select(*merge.EVENT_COLUMNS)
+    again = wh.exists("dds_fact_events")
+    if again:
+        earlier = wh.read("stg_shop_events").withColumn("event_date", F.to_date("timestamp"))
+        freed = _released(wh, "waiting_events", "dds_fact_events", earlier, news)
+        released = wh.read_matching("stg_shop_events", freed.select("event_id"))
+        events = wh.keep(events.unionByName(released.select(*merge.EVENT_COLUMNS)))
+        users = wh.read_matching("dds_dim_users", events.select("user_id").distinct(), pending=True)
+    else:
+        users = wh.read("dds_dim_users", pending=True)
+    located = facts.locate_events(events, users, wh.read("dds_dim_date", pending=True))
+    wh.stage_append("dds_fact_events", facts.event_rows(located, run_date, run_ts))
+    wh.stage_append("waiting_events", facts.waiting_rows(located, again, "event_id", "user_id", "event_date"))
 
 
 def ingest(wh: Warehouse, frames: dict[str, DataFrame], run_ts: dt.datetime, run_date: dt.date,
            user_mode: str = "changes", meta: dict | None = None, commit: bool = True) -> None:
     """Load one batch of the four raw collections into the warehouse."""
     valid = {c: V.valid_rows(frames[c], c) for c in COLLECTIONS}
-    old = {t: wh.read_or_none(t) for t in schemas.INGEST_TABLES}
-
-    wh.stage_replace("quarantine", merge_quarantine(old["quarantine"], quarantine_rows(frames, run_ts)))
-    users = wh.stage_replace("stg_shop_users", merge.stage_users(valid["users"], old["stg_shop_users"], run_ts))
-    products = wh.stage_replace(
-        "stg_shop_products", merge.stage_products(valid["products"], old["stg_shop_products"], run_ts))
-    orders = wh.stage_replace(
-        "stg_shop_orders", merge.stage_orders(valid["orders"], old["stg_shop_orders"], run_ts))
-    items = wh.stage_replace(
-        "stg_shop_order_items",
-        merge.stage_order_items(merge.flatten_items(valid["orders"]), old["stg_shop_order_items"], run_ts))
-    events = wh.stage_append(
-        "stg_shop_events", merge.new_events(valid["events"], old["stg_shop_events"], run_ts))
-
-    calendar = wh.stage_replace(
-        "dds_dim_date", dims.extend_calendar(old["dds_dim_date"], dims.calendar_for(wh.spark, run_date)))
-    dim_products = wh.stage_replace("dds_dim_products", dims.dim_products(products))
-    dim_users = wh.stage_replace(
-        "dds_dim_users", dims.update_user_dimension(old["dds_dim_users"], users, run_date, user_mode))
-
-    wh.stage_append("dds_fact_sales", facts.new_sales(
-        items, orders, dim_users, dim_products, calendar, old["dds_fact_sales"], run_date, run_ts))
-    wh.stage_append("dds_fact_events", facts.new_events(
-        events, dim_users, calendar, old["dds_fact_events"], run_date, run_ts))
+
+    append_new(wh, "quarantine", quarantine_rows(frames, run_ts), ["collection", "_id"])
+    users = _merge(wh, "stg_shop_users", merge.stage_users(valid["users"], None, run_ts), merge.USER_FIRST)
+    products = _merge(wh, "stg_shop_products", merge.stage_products(valid["products"], None, run_ts), ("created_at",))
+    orders = _merge(wh, "stg_shop_orders", merge.stage_orders(valid["orders"], None, run_ts), ("user_id", "created_at"))
+    items = _merge(wh, "stg_shop_order_items",
+                   merge.stage_order_items(merge.flatten_items(valid["orders"]), None, run_ts))
+    events = append_new(wh, "stg_shop_events", merge.new_events(valid["events"], run_ts), ["event_id"])
+
+    days = wh.read("dds_dim_date") if wh.exists("dds_dim_date") else None
+    wh.stage_append("dds_dim_date", dims.missing_days(days, dims.calendar_for(wh.spark, run_date)))
+    _merge(wh, "dds_dim_products", dims.dim_products(products))
+    touched = users if user_mode == "changes" else wh.read("stg_shop_users", pending=True)
+    known = wh.read_matching("dds_dim_users", touched.select("user_id")) if wh.exists("dds_dim_users") else None
+    wh.stage_append("dds_dim_users", dims.changed_user_versions(known, touched, run_date, user_mode))
+
+    new_users, new_products = _inserted(users, "user_id"), _inserted(products, "product_id")
+    new_days = wh.staged("dds_dim_date").select("date")
+    _load_sales(wh, items, orders, [new_users, new_products, new_days.toDF("sale_date")], run_date, run_ts)
+    _load_events(wh, events, [new_users, new_days.toDF("event_date")], run_date, run_ts)
     if meta:
         wh.stage_meta(**meta)
     if commit:

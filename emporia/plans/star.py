@@ -25,12 +25,12 @@ def build_star(spark: SparkSession, frames: dict[str, DataFrame], run_ts: dt.dat
     products = merge.stage_products(valid["products"], None, run_ts)
     orders = merge.stage_orders(valid["orders"], None, run_ts)
     items = merge.stage_order_items(merge.flatten_items(valid["orders"]), None, run_ts)
-    events = merge.new_events(valid["events"], None, run_ts)
+    events = merge.new_events(valid["events"], run_ts)
     calendar = dims.calendar_for(spark, run_date)
     dim_products = dims.dim_products(products)
-    dim_users = dims.update_user_dimension(None, users, run_date)
-    sales = facts.new_sales(items, orders, dim_users, dim_products, calendar, None, run_date, run_ts)
-    ev = facts.new_events(events, dim_users, calendar, None, run_date, run_ts)
+    dim_users = dims.changed_user_versions(None, users, run_date)
+    sales = facts.sales_rows(facts.locate_sales(facts.order_lines(items, orders), dim_users, dim_products, calendar), run_date, run_ts)
+    ev = facts.event_rows(facts.locate_events(events, dim_users, calendar), run_date, run_ts)
     return {
         "stg_shop_users": users, "stg_shop_products": products, "stg_shop_orders": orders,
         "stg_shop_order_items": items, "stg_shop_events": events, "dds_dim_date": calendar,

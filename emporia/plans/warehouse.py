@@ -7,7 +7,13 @@ table staged since the previous commit at once. Readers therefore see the whole
 warehouse either before or after a run, never a half-written table or a run that
 wrote some of its tables, and a run that dies before its commit leaves nothing
 behind that a reader can see. Replacing a table writes one new segment; appending
-adds a segment to its list, so facts grow without rewriting old files.
+adds a segment to its list, so tables grow without rewriting old files.
+
+Staging tables and dimensions are changed by appending too: a run adds the new state
+of the rows it touched, and readers take the newest row of each key. What a run
+writes therefore follows its batch, not the table. ``compact`` merges the segments of
+a table from time to time. Appended rows carry the version that added them and whether
+they were inserted or updated, which ``changes`` reports.
 
 A commit can carry small metadata (the last stream batch it holds, the run time
 of each batch), which makes a replayed micro-batch idempotent.
@@ -24,17 +30,19 @@ import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporia import schemas
 
 _COMMIT = re.compile(r"^commit_(\d{10})\.json$")
+_ADDED = [T.StructField("_version", T.LongType(), True), T.StructField("_change", T.StringType(), True)]
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, tables: dict | None = None):
         self.spark = spark
-        self.tables = tables or schemas.ALL_TABLES
+        self.tables = tables or {**schemas.ALL_TABLES, **schemas.WAITING_TABLES}
         self.root = root.rstrip("/")
         self._jvm = spark._jvm
         conf = spark._jsc.hadoopConfiguration()
@@ -42,6 +50,7 @@ class Warehouse:
         self._pending: dict[str, list[str]] = {}
         self._pending_meta: dict = {}
         self._began: int | None = None
+        self._drafts: list[str] = []
 
     # ------------------------------------------------------------ files
     def _path(self, p: str):
@@ -111,19 +120,29 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return bool(self.segments(table))
 
-    def _frame(self, table: str, segs: list[str]) -> DataFrame:
-        schema = self.schema(table)
+    def _stored(self, table: str, segs: list[str]) -> DataFrame:
+        """All rows of the segments in one scan, with the columns that tell what added them."""
+        schema = T.StructType([*self.schema(table).fields, *_ADDED])
         if not segs:
             return self.spark.createDataFrame([], schema)
-        if not self.tables[table][2]:
-            return self.spark.read.schema(schema).parquet(*segs).select(*schema.fieldNames())
-        # Partitioned segments are separate roots: each is read with itself as base
-        # path (an appended segment may hold no partitions at all), then stacked.
-        out = None
-        for seg in segs:
-            part = self.spark.read.schema(schema).option("basePath", seg).parquet(seg).select(*schema.fieldNames())
-            out = part if out is None else out.unionByName(part)
-        return out
+        reader = self.spark.read.schema(schema)
+        if self.tables[table][2]:
+            # the segment is the outer partition column, so that one scan covers them all
+            reader = reader.option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*segs).select(*schema.fieldNames())
+
+    def _newest(self, table: str, rows: DataFrame) -> DataFrame:
+        """The newest row of each key, one per map task in the shuffle."""
+        keys = self.tables[table][1]
+        rest = [c for c in self.schema(table).fieldNames() if c not in keys]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.coalesce("_version", F.lit(0))).alias("_row"))
+        return newest.select(*[F.col(c if c in keys else f"_row.{c}").alias(c) for c in self.schema(table).fieldNames()])
+
+    def _frame(self, table: str, segs: list[str]) -> DataFrame:
+        rows = self._stored(table, segs)
+        if table in schemas.CHANGING_TABLES and len(segs) > 1:
+            return self._newest(table, rows)
+        return rows.select(*self.schema(table).fieldNames())
 
     def read(self, table: str, pending: bool = False) -> DataFrame:
         """The published table (or, with ``pending``, its content as staged in this run).
@@ -136,16 +155,40 @@ class Warehouse:
         segs = self.segments(table, pending)
         return self._frame(table, segs) if segs else None
 
+    def read_matching(self, table: str, wanted: DataFrame, pending: bool = False) -> DataFrame:
+        """The table's current rows whose columns of ``wanted`` have one of its values.
+
+        ``wanted`` should be stored (``keep``): its size is then known, and a small one is
+        broadcast to the scan, so that only matching rows of the table are shuffled.
+        """
+        segs = self.segments(table, pending)
+        rows = self._stored(table, segs).join(wanted, wanted.columns, "left_semi")
+        if table in schemas.CHANGING_TABLES and len(segs) > 1:
+            return self._newest(table, rows)
+        return rows.select(*self.schema(table).fieldNames())
+
+    def staged(self, table: str) -> DataFrame:
+        """The rows that this run appended last, with ``_change``."""
+        return self._stored(table, self._pending[table][-1:]).drop("_version")
+
+    def changes(self, table: str, version: int) -> DataFrame:
+        """The rows that a version appended, with ``_change``: insert, update, or same for rows written again unchanged."""
+        return self._stored(table, self.segments(table)).where(F.col("_version") == version).drop("_version")
+
     def meta(self) -> dict:
         return self.snapshot().get("meta", {})
 
     # ------------------------------------------------------------ write
-    def _write(self, table: str, df: DataFrame, sort_by: list[str] | None = None) -> str:
+    def _write(self, table: str, df: DataFrame, sort_by: list[str] | None = None, added: bool = False) -> str:
         schema, _, part = self.tables[table]
         if self._began is None:
             self._began = self.snapshot()["version"]
-        seg = f"{self.root}/{table}/seg-{uuid.uuid4().hex}"
-        out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        seg = f"{self.root}/{table}/segment=s-{uuid.uuid4().hex}"
+        columns = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
+        if added:
+            change = df["_change"] if "_change" in df.columns else F.lit("insert")
+            columns += [F.lit(self._began + 1).cast("bigint").alias("_version"), change.alias("_change")]
+        out = df.select(*columns)
         if sort_by:
             out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         elif part:
@@ -170,11 +213,21 @@ class Warehouse:
         return self.read(table, pending=True)
 
     def stage_append(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as extra rows of the table and return the table's staged content."""
-        seg = self._write(table, df)
+        """Write ``df`` as extra rows of the table and return the table's staged content.
+
+        A column ``_change`` tells inserted from updated rows; without it all are inserted.
+        """
+        seg = self._write(table, df, added=True)
         self._pending[table] = self.segments(table, pending=True) + [seg]
         return self.read(table, pending=True)
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` stored for the rest of this run: computed once, of known size, and safe from lost executors."""
+        path = f"{self.root}/_drafts/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self._drafts.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def stage_meta(self, **kv) -> None:
         self._pending_meta.update(kv)
 
@@ -194,12 +247,22 @@ class Warehouse:
         body = json.dumps({"version": version, "tables": tables, "meta": meta})
         if not self._create_text(f"{self.root}/_commits/commit_{version:010d}.json", body):
             raise RuntimeError(f"another writer committed version {version} of {self.root}")
-        self._pending, self._pending_meta, self._began = {}, {}, None
+        self.rollback()
         return version
 
     def rollback(self) -> None:
-        """Forget staged writes; their segment folders are never referenced."""
+        """Forget staged writes, whose segment folders are never referenced, and delete what this run kept aside."""
         self._pending, self._pending_meta, self._began = {}, {}, None
+        while self._drafts:
+            self._fs.delete(self._path(self._drafts.pop()), True)
+
+    def compact(self, tables) -> None:
+        """Merge the segments of each table into one that holds its current rows."""
+        for t in tables:
+            if len(self.segments(t)) > 1:
+                self.stage_replace(t, self.read(t))
+        if self._pending:
+            self.commit()
 
     def replace(self, table: str, df: DataFrame, sort_by: list[str] | None = None) -> None:
         self.stage_replace(table, df, sort_by)

@@ -159,6 +159,16 @@ STAR_TABLES = {
     "dds_fact_sales": (FACT_SALES, ["order_id", "product_id"], "date_sk"),
     "dds_fact_events": (FACT_EVENTS, ["event_id"], "date_sk"),
 }
+# Rows that wait for a user, product or calendar day before they enter a fact; released ones stay with waiting = false.
+WAITING_TABLES = {
+    "waiting_sales": (_schema(("order_id", S, False), ("product_id", S, False), ("user_id", S, False),
+                              ("sale_date", DT, False), ("waiting", B, False)), ["order_id", "product_id"], None),
+    "waiting_events": (_schema(("event_id", S, False), ("user_id", S, False), ("event_date", DT, False),
+                               ("waiting", B, False)), ["event_id"], None),
+}
+# Tables to which runs append changed rows; the newest row of each key counts.
+CHANGING_TABLES = {"stg_shop_users", "stg_shop_products", "stg_shop_orders", "stg_shop_order_items", "dds_dim_users",
+                   "dds_dim_products", *WAITING_TABLES}
 QUARANTINE_TABLES = {"quarantine": (QUARANTINE, ["collection", "_id"], None)}
 MART_TABLES = {
     "dm_daily_sales": (DM_DAILY_SALES, ["sale_date"], None),
