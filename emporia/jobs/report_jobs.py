@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporia.jobs.common import RUN_DATE, RUN_TS, sources
 from emporia.operators import analytics as A
+from emporia.operators import behaviour as B
 from emporia.plans.star import build_star
 
 
@@ -60,3 +61,13 @@ def referrer_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def order_total_vs_lines(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     return A.order_total_vs_lines(s["stg_shop_orders"], s["stg_shop_order_items"])
+
+
+def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per traffic source that get from a product view to a purchase, over all loaded events."""
+    s = _star(spark, folder)
+    return B.session_funnel(s["stg_shop_events"].join(s["dds_fact_events"].select("event_id"), "event_id", "left_semi"))
+
+
+def weekly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return B.weekly_cohorts(_star(spark, folder)["dds_fact_events"])

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia import schemas
-from emporia.jobs.common import RUN_DATE, UTC, new_warehouse, sources
+from emporia.jobs.common import RUN_DATE, RUN_TS, UTC, new_warehouse, sources
 from emporia.operators import marts as M
 from emporia.operators import validation as V
+from emporia.operators.corrections import restate_sales
+from emporia.plans.change_log import change_log
 from emporia.plans.ingest import table_counts
 from emporia.plans.replay import DailyRuns, PollRuns, read_rows, replay
 from emporia.plans.warehouse import Warehouse
@@ -123,6 +125,30 @@ def lookback_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def ingest_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows inserted and updated per table and daily run."""
+    return change_log(spark, sources(spark, folder))
+
+
+def restate_corrected_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded sales lines that a later order version corrects, after writing the corrected values to the fact."""
+    wh = daily_warehouse(spark, folder, "restate")
+    return restate_sales(wh, V.valid_rows(sources(spark, folder)["orders"], "orders"), RUN_TS)
+
+
+def category_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that the mart refresh of each daily run appended to the category mart."""
+    from emporia.plans import compaction as K
+    frames = sources(spark, folder)
+    runs = DailyRuns().run_times(spark, frames).select(F.to_date("run_ts").alias("run_date"))
+    versions = K.product_versions(V.valid_rows(read_rows(frames, DailyRuns())["products"], "products"))
+    wh = new_warehouse(spark, "category-history")
+    wh.stage_append("dm_category_performance", K.category_history(replay(spark, frames, DailyRuns())["dds_fact_sales"], versions, runs))
+    wh.commit()
+    return wh.read("dm_category_performance").select(
+        F.col("refreshed_on").alias("run_date"), "category", "total_units_sold", "total_revenue", "avg_price", "total_orders")
+
+
 def nightly_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Daily runs each followed by a mart refresh, then compaction; rows and live bytes per table."""
     from emporia.plans import compaction as K

@@ -13,8 +13,11 @@ from emporia.operators import merge
 from emporia.operators import validation as V
 from emporia.operators.integrity import integrity_checks
 from emporia.plans.ingest import quarantine_rows, table_counts
+from emporia.plans.publish import Target
+from emporia.plans.publish import publish_marts as publish
 from emporia.plans.refresh import mart_counts, read_mart
 from emporia.plans.warehouse import Warehouse
+from emporia.session import work_dir
 
 INGEST_REPORT_TABLES = schemas.INGEST_TABLES
 
@@ -196,3 +199,19 @@ def dashboard_measures(spark: SparkSession, folder: str) -> DataFrame:
     wh = refreshed_warehouse(spark, folder, "measures")
     return M.dashboard_measures(read_mart(wh, "dm_daily_sales"), read_mart(wh, "dm_daily_active_users"),
                                 read_mart(wh, "dm_user_behavior"))
+
+
+def dashboard_measures_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    wh = refreshed_warehouse(spark, folder, "measures-by-week")
+    return M.dashboard_measures_by_week(read_mart(wh, "dm_daily_sales"), read_mart(wh, "dm_daily_active_users"),
+                                        read_mart(wh, "dm_user_behavior"))
+
+
+def publish_marts(spark: SparkSession, folder: str, target: Target | None = None) -> DataFrame:
+    """Publishes the five marts, by default to a new catalog database, and reports what arrived."""
+    wh = refreshed_warehouse(spark, folder, "publish")
+    if target is None:
+        place = work_dir(spark, "published_marts")
+        target = Target(database=place.rsplit("/", 1)[1].replace("-", "_"))
+        spark.sql(f"CREATE DATABASE `{target.database}` LOCATION '{place}'")
+    return publish(wh, target)

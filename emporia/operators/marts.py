@@ -156,28 +156,47 @@ def daily_active_users(fact_events: DataFrame, staged_users: DataFrame, run_date
         F.coalesce("new_users", F.lit(0).cast("bigint")).alias("new_users"))
 
 
-def dashboard_measures(daily: DataFrame, active: DataFrame, behavior: DataFrame) -> DataFrame:
-    """The six dashboard figures as one row; a mean over no rows is null.
+#: The dashboard figures: the mart each one reads and its aggregate.
+MEASURES = {
+    "total_revenue": ("daily", lambda: F.sum("total_revenue").cast("double")),
+    "total_orders": ("daily", lambda: F.sum("total_orders").cast("bigint")),
+    "avg_order_value": ("daily", lambda: F.avg("avg_order_value").cast("double")),
+    "dau": ("active", lambda: F.sum("dau").cast("bigint")),
+    "retention": ("active", lambda: (F.avg("dau_wau_ratio") * 100).cast("double")),
+    "avg_ltv": ("behavior", lambda: F.avg("total_spent").cast("double")),
+}
 
-    The three marts are reduced to one partial row each and stacked, so the result
-    needs no join.
+
+def measure(mart: DataFrame, names: list[str], by: dict[str, Column] | None = None, where: Column | None = None) -> DataFrame:
+    """Some figures of one mart, over its rows that pass ``where`` and for each value of the ``by`` columns."""
+    rows = mart if where is None else mart.where(where)
+    return rows.groupBy(*[c.alias(n) for n, c in (by or {}).items()]).agg(*[MEASURES[n][1]().alias(n) for n in names])
+
+
+def dashboard_measures(daily: DataFrame, active: DataFrame, behavior: DataFrame,
+                       by: dict[str, tuple[Column, Column, Column]] | None = None) -> DataFrame:
+    """The six dashboard figures, as one row or for each value of the ``by`` columns; a figure over no rows is null.
+
+    ``by`` gives each grouping column as an expression over daily sales, active users and user behaviour. Each mart is
+    reduced by itself and the partial rows are stacked, so the result needs no join.
     """
-    names = ["total_revenue", "total_orders", "avg_order_value", "dau", "retention", "avg_ltv"]
-
-    def row(**cols):
-        return [cols.get(n, F.lit(None)).alias(n) for n in names]
-
-    s = daily.agg(*row(total_revenue=F.sum("total_revenue").cast("double"),
-                       total_orders=F.sum("total_orders").cast("bigint"),
-                       avg_order_value=F.avg("avg_order_value").cast("double")))
-    a = active.agg(*row(dau=F.sum("dau").cast("bigint"),
-                        retention=(F.avg("dau_wau_ratio") * 100).cast("double")))
-    b = behavior.agg(*row(avg_ltv=F.avg("total_spent").cast("double")))
-    types = {"total_revenue": "double", "total_orders": "bigint", "avg_order_value": "double",
-             "dau": "bigint", "retention": "double", "avg_ltv": "double"}
-    cast = [F.col(n).cast(types[n]).alias(n) for n in names]
-    stacked = s.select(*cast).unionByName(a.select(*cast)).unionByName(b.select(*cast))
-    return stacked.agg(*[F.max(n).alias(n) for n in names])
+    stacked = None
+    for k, (name, mart) in enumerate({"daily": daily, "active": active, "behavior": behavior}.items()):
+        names = [n for n, (source, _) in MEASURES.items() if source == name]
+        part = measure(mart, names, {n: columns[k] for n, columns in (by or {}).items()})
+        stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.groupBy(*(by or {})).agg(*[F.max(n).alias(n) for n in MEASURES])
+
+
+def week_of(date_col: str) -> Column:
+    """The Monday of a date's week."""
+    return F.to_date(F.date_trunc("week", date_col))
+
+
+def dashboard_measures_by_week(daily: DataFrame, active: DataFrame, behavior: DataFrame) -> DataFrame:
+    """The dashboard figures per calendar week; users count in the week they were last active."""
+    return dashboard_measures(daily, active, behavior, {
+        "week_start": (week_of("sale_date"), week_of("date"), week_of("last_active_date"))})
 
 
 SKETCH_LG_K = 12  # HyperLogLog with 2^12 registers: about 1.6% relative standard error

@@ -106,11 +106,16 @@ def _load_events(wh: Warehouse, events: DataFrame, news: list[DataFrame], run_da
 
 
 def ingest(wh: Warehouse, frames: dict[str, DataFrame], run_ts: dt.datetime, run_date: dt.date,
-           user_mode: str = "changes", meta: dict | None = None, commit: bool = True) -> None:
-    """Load one batch of the four raw collections into the warehouse."""
+           user_mode: str = "changes", meta: dict | None = None, commit: bool = True,
+           rejects: DataFrame | None = None) -> None:
+    """Load one batch of the four raw collections into the warehouse.
+
+    ``rejects`` are quarantine rows of what was rejected before it became a row of a collection.
+    """
     valid = {c: V.valid_rows(frames[c], c) for c in COLLECTIONS}
 
-    append_new(wh, "quarantine", quarantine_rows(frames, run_ts), ["collection", "_id"])
+    refused = quarantine_rows(frames, run_ts)
+    append_new(wh, "quarantine", refused if rejects is None else refused.unionByName(rejects), ["collection", "_id"])
     users = _merge(wh, "stg_shop_users", merge.stage_users(valid["users"], None, run_ts), merge.USER_FIRST)
     products = _merge(wh, "stg_shop_products", merge.stage_products(valid["products"], None, run_ts), ("created_at",))
     orders = _merge(wh, "stg_shop_orders", merge.stage_orders(valid["orders"], None, run_ts), ("user_id", "created_at"))

@@ -42,7 +42,7 @@ _ADDED = [T.StructField("_version", T.LongType(), True), T.StructField("_change"
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, tables: dict | None = None):
         self.spark = spark
-        self.tables = tables or {**schemas.ALL_TABLES, **schemas.WAITING_TABLES}
+        self.tables = tables or {**schemas.ALL_TABLES, **schemas.WAITING_TABLES, **schemas.CORRECTION_TABLES}
         self.root = root.rstrip("/")
         self._jvm = spark._jvm
         conf = spark._jsc.hadoopConfiguration()
@@ -221,6 +221,16 @@ class Warehouse:
         self._pending[table] = self.segments(table, pending=True) + [seg]
         return self.read(table, pending=True)
 
+    def stage_partitions(self, table: str, df: DataFrame, values: list) -> DataFrame:
+        """Replace the partitions of these values by the rows of ``df``; all others keep their files."""
+        part, kept = self.tables[table][2], []
+        for seg in self.segments(table, pending=True):
+            inner = seg.rsplit("/", 1)[1].startswith(f"{part}=")
+            folders = [seg] if inner else [f"{seg}/{st.getPath().getName()}" for st in self._fs.listStatus(self._path(seg))]
+            kept += [f for f in folders if f"/{part}=" in f and f.rsplit("=", 1)[1] not in {str(v) for v in values}]
+        self._pending[table] = [*kept, self._write(table, df)]
+        return self.read(table, pending=True)
+
     def keep(self, df: DataFrame) -> DataFrame:
         """``df`` stored for the rest of this run: computed once, of known size, and safe from lost executors."""
         path = f"{self.root}/_drafts/{uuid.uuid4().hex}"

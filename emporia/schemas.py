@@ -184,4 +184,14 @@ EVENT_STREAM_TABLES = {
     "late_events": (T.StructType([*EVENTS.fields, T.StructField("batch_id", T.LongType(), True)]), ["_id"], None),
     "recent_events": (_schema(("event_id", S, True), ("arrived", TS, True)), ["event_id"], None),
 }
+# The raw collections as the library stores them to append documents of the JSON feed.
+COLLECTION_TABLES = {c: (T.StructType([*schema.fields, T.StructField("from_feed", B, True)]), ["_id"], None)
+                     for c, schema in SOURCES.items()}
+# Every correction of a loaded sales line.
+CORRECTION_TABLES = {
+    "sales_corrections": (_schema(
+        ("order_id", S, False), ("product_id", S, False), ("sale_date", DT, False), ("loaded_quantity", I, False),
+        ("loaded_amount", MONEY, False), ("corrected_quantity", I, False), ("corrected_amount", MONEY, False),
+        ("corrected_at", TS, False)), ["order_id", "product_id"], None),
+}
 INGEST_TABLES = [*STAGING_TABLES, *STAR_TABLES, *QUARANTINE_TABLES]
