@@ -16,6 +16,7 @@ from emporia.plans.change_log import change_log
 from emporia.plans.ingest import table_counts
 from emporia.plans.replay import DailyRuns, PollRuns, read_rows, replay
 from emporia.plans.warehouse import Warehouse
+from emporia.session import at_once
 
 # The five-minute polling schedule over the export's arrival period.
 POLL_START = dt.datetime(2026, 4, 1, tzinfo=UTC)
@@ -25,14 +26,7 @@ POLL_END = dt.datetime(2027, 1, 6, tzinfo=UTC)
 def store(spark: SparkSession, tables: dict[str, DataFrame], name: str) -> Warehouse:
     """Writes the replayed tables as one commit of a new warehouse."""
     wh = new_warehouse(spark, name)
-    for t in schemas.INGEST_TABLES:
-        df = tables[t]
-        if t == "quarantine" and "failed_fields" not in df.columns:
-            continue
-        if schemas.ALL_TABLES[t][2]:
-            wh.stage_append(t, df)
-        else:
-            wh.stage_replace(t, df)
+    at_once(*[lambda t=t: wh.stage_append(t, tables[t]) for t in schemas.INGEST_TABLES])
     wh.commit()
     return wh
 

@@ -16,6 +16,8 @@ from emporia.plans.ingest import quarantine_rows, table_counts
 from emporia.plans.publish import Target
 from emporia.plans.publish import publish_marts as publish
 from emporia.plans.refresh import mart_counts, read_mart
+from emporia.plans.refresh import refresh_marts as refresh
+from emporia.plans.star import build_star
 from emporia.plans.warehouse import Warehouse
 from emporia.session import work_dir
 
@@ -147,38 +149,33 @@ def integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ marts
-def _mart(wh: Warehouse, mart: str, cols: list[str]) -> DataFrame:
-    return read_mart(wh, mart).select(*cols)
+def _mart(spark: SparkSession, folder: str, mart: str) -> DataFrame:
+    """One mart over a single load. The star schema is not stored, so Spark reads only what the mart needs."""
+    wh = new_warehouse(spark, mart)
+    star = build_star(spark, sources(spark, folder), RUN_TS, RUN_DATE)
+    refresh(wh, RUN_DATE, RUN_TS, tables=star, marts=[mart])
+    return read_mart(wh, mart).drop("refreshed_on", "loaded_at")
 
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders, customers and mean line value per day over the trailing 31 dates."""
-    wh = refreshed_warehouse(spark, folder, "daily-sales")
-    return _mart(wh, "dm_daily_sales", ["sale_date", "total_revenue", "total_orders", "unique_customers",
-                                        "avg_order_value"])
+    return _mart(spark, folder, "dm_daily_sales")
 
 
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
-    wh = refreshed_warehouse(spark, folder, "category")
-    return _mart(wh, "dm_category_performance", ["category", "total_units_sold", "total_revenue", "avg_price",
-                                                 "total_orders"])
+    return _mart(spark, folder, "dm_category_performance")
 
 
 def user_behavior(spark: SparkSession, folder: str) -> DataFrame:
-    wh = refreshed_warehouse(spark, folder, "user-behavior")
-    return _mart(wh, "dm_user_behavior", ["user_id", "total_events", "total_sessions", "total_orders",
-                                          "total_spent", "first_active_date", "last_active_date"])
+    return _mart(spark, folder, "dm_user_behavior")
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    wh = refreshed_warehouse(spark, folder, "top-products")
-    return _mart(wh, "dm_top_products", ["rank", "product_id", "product_name", "category",
-                                         "total_quantity_sold", "total_revenue"])
+    return _mart(spark, folder, "dm_top_products")
 
 
 def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    wh = refreshed_warehouse(spark, folder, "active-users")
-    return _mart(wh, "dm_daily_active_users", ["date", "dau", "wau", "dau_wau_ratio", "new_users"])
+    return _mart(spark, folder, "dm_daily_active_users")
 
 
 def new_users_by_date(spark: SparkSession, folder: str) -> DataFrame:

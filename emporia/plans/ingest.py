@@ -21,6 +21,7 @@ from emporia.operators import facts
 from emporia.operators import merge
 from emporia.operators import validation as V
 from emporia.plans.warehouse import Warehouse
+from emporia.session import at_once
 
 COLLECTIONS = ("users", "products", "orders", "events")
 
@@ -84,8 +85,8 @@ def _load_sales(wh: Warehouse, items: DataFrame, orders: DataFrame, news: list[D
     else:
         users, products = (wh.read(t, pending=True) for t in ("dds_dim_users", "dds_dim_products"))
     located = facts.locate_sales(lines, users, products, wh.read("dds_dim_date", pending=True))
-    wh.stage_append("dds_fact_sales", facts.sales_rows(located, run_date, run_ts))
-    wh.stage_append("waiting_sales", facts.waiting_rows(located, again, *keys, "user_id", "sale_date"))
+    at_once(lambda: wh.stage_append("dds_fact_sales", facts.sales_rows(located, run_date, run_ts)),
+            lambda: wh.stage_append("waiting_sales", facts.waiting_rows(located, again, *keys, "user_id", "sale_date")))
 
 
 def _load_events(wh: Warehouse, events: DataFrame, news: list[DataFrame], run_date: dt.date, run_ts: dt.datetime) -> None:
@@ -101,8 +102,8 @@ def _load_events(wh: Warehouse, events: DataFrame, news: list[DataFrame], run_da
     else:
         users = wh.read("dds_dim_users", pending=True)
     located = facts.locate_events(events, users, wh.read("dds_dim_date", pending=True))
-    wh.stage_append("dds_fact_events", facts.event_rows(located, run_date, run_ts))
-    wh.stage_append("waiting_events", facts.waiting_rows(located, again, "event_id", "user_id", "event_date"))
+    at_once(lambda: wh.stage_append("dds_fact_events", facts.event_rows(located, run_date, run_ts)),
+            lambda: wh.stage_append("waiting_events", facts.waiting_rows(located, again, "event_id", "user_id", "event_date")))
 
 
 def ingest(wh: Warehouse, frames: dict[str, DataFrame], run_ts: dt.datetime, run_date: dt.date,
@@ -115,25 +116,26 @@ def ingest(wh: Warehouse, frames: dict[str, DataFrame], run_ts: dt.datetime, run
     valid = {c: V.valid_rows(frames[c], c) for c in COLLECTIONS}
 
     refused = quarantine_rows(frames, run_ts)
-    append_new(wh, "quarantine", refused if rejects is None else refused.unionByName(rejects), ["collection", "_id"])
-    users = _merge(wh, "stg_shop_users", merge.stage_users(valid["users"], None, run_ts), merge.USER_FIRST)
-    products = _merge(wh, "stg_shop_products", merge.stage_products(valid["products"], None, run_ts), ("created_at",))
-    orders = _merge(wh, "stg_shop_orders", merge.stage_orders(valid["orders"], None, run_ts), ("user_id", "created_at"))
-    items = _merge(wh, "stg_shop_order_items",
-                   merge.stage_order_items(merge.flatten_items(valid["orders"]), None, run_ts))
-    events = append_new(wh, "stg_shop_events", merge.new_events(valid["events"], run_ts), ["event_id"])
-
     days = wh.read("dds_dim_date") if wh.exists("dds_dim_date") else None
-    wh.stage_append("dds_dim_date", dims.missing_days(days, dims.calendar_for(wh.spark, run_date)))
-    _merge(wh, "dds_dim_products", dims.dim_products(products))
+    users, products, orders, items, events, *_ = at_once(
+        lambda: _merge(wh, "stg_shop_users", merge.stage_users(valid["users"], None, run_ts), merge.USER_FIRST),
+        lambda: _merge(wh, "stg_shop_products", merge.stage_products(valid["products"], None, run_ts), ("created_at",)),
+        lambda: _merge(wh, "stg_shop_orders", merge.stage_orders(valid["orders"], None, run_ts), ("user_id", "created_at")),
+        lambda: _merge(wh, "stg_shop_order_items",
+                       merge.stage_order_items(merge.flatten_items(valid["orders"]), None, run_ts)),
+        lambda: append_new(wh, "stg_shop_events", merge.new_events(valid["events"], run_ts), ["event_id"]),
+        lambda: append_new(wh, "quarantine", refused if rejects is None else refused.unionByName(rejects), ["collection", "_id"]),
+        lambda: wh.stage_append("dds_dim_date", dims.missing_days(days, dims.calendar_for(wh.spark, run_date))))
+
     touched = users if user_mode == "changes" else wh.read("stg_shop_users", pending=True)
     known = wh.read_matching("dds_dim_users", touched.select("user_id")) if wh.exists("dds_dim_users") else None
-    wh.stage_append("dds_dim_users", dims.changed_user_versions(known, touched, run_date, user_mode))
+    at_once(lambda: _merge(wh, "dds_dim_products", dims.dim_products(products)),
+            lambda: wh.stage_append("dds_dim_users", dims.changed_user_versions(known, touched, run_date, user_mode)))
 
     new_users, new_products = _inserted(users, "user_id"), _inserted(products, "product_id")
     new_days = wh.staged("dds_dim_date").select("date")
-    _load_sales(wh, items, orders, [new_users, new_products, new_days.toDF("sale_date")], run_date, run_ts)
-    _load_events(wh, events, [new_users, new_days.toDF("event_date")], run_date, run_ts)
+    at_once(lambda: _load_sales(wh, items, orders, [new_users, new_products, new_days.toDF("sale_date")], run_date, run_ts),
+            lambda: _load_events(wh, events, [new_users, new_days.toDF("event_date")], run_date, run_ts))
     if meta:
         wh.stage_meta(**meta)
     if commit:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators import marts as M
 from emporia.plans.warehouse import Warehouse
+from emporia.session import at_once
 
 MARTS = ["dm_daily_sales", "dm_category_performance", "dm_user_behavior", "dm_top_products",
          "dm_daily_active_users"]
@@ -47,27 +48,32 @@ def read_mart(wh: Warehouse, mart: str) -> DataFrame:
     return latest_per_key(df, keys) if keys else df
 
 
-def refresh_marts(wh: Warehouse, run_date: dt.date, run_ts: dt.datetime, commit: bool = True) -> None:
-    # Read what this run staged, so a refresh can share the commit of the ingest before it.
-    sales = wh.read("dds_fact_sales", pending=True)
-    events = wh.read("dds_fact_events", pending=True)
-    products = wh.read("dds_dim_products", pending=True)
-    users = wh.read("stg_shop_users", pending=True)
-    start = M.window_start(run_date)
-
-    daily = stamp(M.daily_sales(sales, run_date), run_date, run_ts)
-    wh.stage_replace("dm_daily_sales", replace_range(wh.read_or_none("dm_daily_sales"), daily, "sale_date", start),
-                     sort_by=["sale_date"])
-    category = stamp(M.category_performance(sales, products, run_date), run_date, run_ts)
-    wh.stage_append("dm_category_performance", category)
-    behavior = stamp(M.user_behavior(events, sales, run_date), run_date, run_ts)
-    wh.stage_replace("dm_user_behavior", behavior, sort_by=["user_id"])
-    top = stamp(M.top_products(sales, products, run_date), run_date, run_ts)
-    wh.stage_replace("dm_top_products", top, sort_by=["rank"])
-    active = stamp(M.daily_active_users(events, users, run_date), run_date, run_ts)
-    wh.stage_replace("dm_daily_active_users",
-                     replace_range(wh.read_or_none("dm_daily_active_users"), active, "date", start),
-                     sort_by=["date"])
+def refresh_marts(wh: Warehouse, run_date: dt.date, run_ts: dt.datetime, commit: bool = True,
+                  tables: dict[str, DataFrame] | None = None, marts: list[str] = MARTS) -> None:
+    """Refresh ``marts`` from the warehouse, or from ``tables`` of the star schema that are not stored there."""
+    if tables is None:
+        # Read what this run staged, so a refresh can share the commit of the ingest before it.
+        names = ("dds_fact_sales", "dds_fact_events", "dds_dim_products", "stg_shop_users")
+        tables = {t: wh.read(t, pending=True) for t in names}
+    sales, events = tables["dds_fact_sales"], tables["dds_fact_events"]
+    products, users = tables["dds_dim_products"], tables["stg_shop_users"]
+
+    def ranged(mart: str, rows: DataFrame, date_col: str) -> None:
+        rows = replace_range(wh.read_or_none(mart), stamp(rows, run_date, run_ts), date_col, M.window_start(run_date))
+        wh.stage_replace(mart, rows, sort_by=[date_col])
+
+    def whole(mart: str, rows: DataFrame, key: str) -> None:
+        wh.stage_replace(mart, stamp(rows, run_date, run_ts), sort_by=[key])
+
+    steps = {
+        "dm_daily_sales": lambda m: ranged(m, M.daily_sales(sales, run_date), "sale_date"),
+        "dm_category_performance": lambda m: wh.stage_append(
+            m, stamp(M.category_performance(sales, products, run_date), run_date, run_ts).sort("category")),
+        "dm_user_behavior": lambda m: whole(m, M.user_behavior(events, sales, run_date), "user_id"),
+        "dm_top_products": lambda m: whole(m, M.top_products(sales, products, run_date), "rank"),
+        "dm_daily_active_users": lambda m: ranged(m, M.daily_active_users(events, users, run_date), "date"),
+    }
+    at_once(*[lambda m=m: steps[m](m) for m in marts])
     if commit:
         wh.commit()
 

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_CONF = {
@@ -66,3 +69,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one job run under the checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def at_once(*steps: Callable) -> list:
+    """The results of independent steps, run side by side so that their jobs share the cluster instead of queueing."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [one.result() for one in [pool.submit(inheritable_thread_target(SparkSession.active())(step)) for step in steps]]
