@@ -2,8 +2,9 @@
 
 Documents are packed into blocks. Each block holds the words that are new in its partition as arrays of byte symbols, once
 each, and higher-order functions fold the ranked merges over them: always the pair of lowest rank first, the leftmost
-of equals. The documents then take the ids of their words. The rank map is a literal value of each block: merging symbols
-a and b gives entry `starts[a] + b` of `merges`, which also names a, so a pair without a rank is recognised.
+of equals. The documents then take the ids of their words. The rank map reaches the plan as a literal, through a scalar
+subquery: merging symbols a and b gives entry `starts[a] + b` of `merges`, which also names a, so a pair without a rank is
+recognised. Decoding joins the tokens' bytes with Spark functions alone.
 
 While it is merged, a word is an array of numbers, one for each symbol: the rank of its merge with the next symbol in
 the highest bits, then its first byte's place in the word, then the symbol. The least number is thus the next merge.
@@ -186,8 +187,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = S
                 one_row(batch["row"]),
                 one_row(_ragged(gather(flat, starts[every], counts[every]), sizes)),
                 pa.array([known]), one_row(_ragged(numbers, lengths)),
-                one_row(pa.array(table.starts)), one_row(pa.array(table.merges)),
-            ], names=["rows", "places", "known", "words", "starts", "merges"])
+            ], names=["rows", "places", "known", "words"])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # blocks come in the order in which the same task packed them
@@ -205,27 +205,27 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = S
             tokens = gather(ids, (np.cumsum(counts) - counts)[every], counts[every])
             yield pa.RecordBatch.from_arrays([batch["rows"][k].values, _ragged(tokens, np.diff(ends))], names=["row", "ids"])
 
-    blocks = rows.mapInArrow(pack, f"rows: array<{row_kind}>, places: array<array<int>>, known: bigint, words: array<array<bigint>>, starts: array<bigint>, merges: array<bigint>")
-    merged = blocks.select("rows", "places", "known", F.transform("words", lambda word: merge_word(word, F.col("starts"), F.col("merges"))).alias("words"))
+    blocks = rows.mapInArrow(pack, f"rows: array<{row_kind}>, places: array<array<int>>, known: bigint, words: array<array<bigint>>")
+    literals = [_literal(documents.sparkSession, name, pa.array(getattr(table, name))) for name in ("starts", "merges")]
+    merged = blocks.select("*", *literals).select("rows", "places", "known", F.transform("words", lambda word: merge_word(word, F.col("starts"), F.col("merges"))).alias("words"))
     encoded = merged.mapInArrow(unpack, f"row: {row_kind}, ids: array<int>")
     return encoded.select(*[F.col("row")[name].alias(name) for name in others], "ids")
 
 
+def _literal(spark: SparkSession, name: str, values: pa.Array) -> Column:
+    """An array as a column that is read once and then a literal of the plan."""
+    one = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    return spark.createDataFrame(pa.table({name: one})).scalar().alias(name)
+
+
 def decode_ids(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """`rows` with `decoded`, the bytes that their `ids` stand for, joined. Null ids give null, no ids empty bytes.
 
     An id without a token raises an error.
     """
-    pieces = [b""] * (max(ranks.values()) + 1)
+    pieces: list[str | None] = [None] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        pieces[rank] = token
-
-    @F.arrow_udf("binary")
-    def join(ids: pa.Array) -> pa.Array:
-        return pa.array([None if one is None else b"".join(map(pieces.__getitem__, one)) for one in map(_as_list, ids)], pa.binary())
-
-    return rows.withColumn("decoded", join("ids"))
-
-
-def _as_list(ids: pa.ListScalar) -> list[int] | None:
-    return ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else None
+        pieces[rank] = token.hex()
+    tokens = _literal(rows.sparkSession, "_pieces", pa.array(pieces, pa.string()))
+    piece = lambda one: F.coalesce(F.get("_pieces", one), F.raise_error(F.concat(F.lit("no token has the id "), one.cast("string"))).cast("string"))
+    return rows.withColumn("_pieces", tokens).withColumn("decoded", F.unhex(F.array_join(F.transform("ids", piece), ""))).drop("_pieces")
