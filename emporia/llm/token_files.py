@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,13 @@ from emporia.llm.words import distinct_spans, gather
 
 SEQUENCE_LENGTH = 2_048
 SEQUENCES_PER_BATCH = 256
+#: Spans that an encoder remembers before it begins anew.
+KNOWN_SPANS = 300_000
 _MANIFEST = "part: int, sequences_file: string, documents_file: string, tokens: bigint, documents: bigint"
 
 
 class SpanEncoder:
-    """Encodes texts with a byte-level tokenizer file of the tokenizers library, each distinct span of a column once."""
+    """Encodes texts with a byte-level tokenizer file of the tokenizers library, each span once while it is remembered."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
@@ -38,6 +41,11 @@ class SpanEncoder:
         # byte-level vocabularies write each byte as one character
         self.bytes_of = np.array([len(self.tokenizer.id_to_token(k) or "") for k in range(size)], np.int64)
         self.kind = np.dtype(np.uint16 if size <= 1 << 16 else np.uint32)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids, self.starts, self.counts = np.zeros(0, self.kind), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
@@ -65,9 +73,24 @@ class SpanEncoder:
     def column(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in order; none for null and empty texts."""
         spans, places = distinct_spans(texts)
-        ids, starts, counts = self.spans(spans)
+        if len(self.known) > KNOWN_SPANS:
+            self._forget()
+        new = [span for span in spans if span not in self.known]
+        if new:
+            ids, starts, counts = self.spans(new)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            self.starts, self.counts = np.concatenate([self.starts, starts + len(self.ids)]), np.concatenate([self.counts, counts])
+            self.ids = np.concatenate([self.ids, ids])
+        at = np.fromiter(map(self.known.__getitem__, spans), np.int64, len(spans))
+        starts, counts = self.starts[at], self.counts[at]
         for one in places:
-            yield gather(ids, starts[one], counts[one])
+            yield gather(self.ids, starts[one], counts[one])
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> SpanEncoder:
+    """The encoder of this Python worker, which keeps what it knows from one task to the next."""
+    return SpanEncoder(definition)
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -98,7 +121,7 @@ def write_token_files(documents: DataFrame, folder: str, definition: str, end_id
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part = SpanEncoder(definition), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(definition), TaskContext.get().partitionId()
         schema, step = sequence_schema(length, encoder.kind), length * SEQUENCES_PER_BATCH
         place, base = _open(folder)
         stem = f"part-{part:06d}-{uuid.uuid4().hex[:8]}"
