@@ -142,8 +142,11 @@ def group_similar(documents: DataFrame, folder: str, words: int = 5, percent: in
     Texts link where their sets of `words`-word n-grams share at least `percent` percent of their union. component_id is the
     smallest doc_id reachable by links. A text shorter than `words` is one n-gram; null and blank texts have none and
     are linked with nothing. Rows with a null doc_id link others but take no part in the choice of the smallest, and
-    a group without any doc_id has a null one. `folder` is a new shared one for intermediate tables.
+    a group without any doc_id has a null one. `folder` is a new shared one for intermediate tables. `percent` must be over
+    50, since a text of one n-gram is taken to resemble only its equals.
     """
+    if percent <= 50:
+        raise ValueError("percent must be over 50")
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long"), "text")
 

@@ -219,7 +219,7 @@ def remove_repeated_passages(documents: DataFrame, folder: str, min_words: int =
     Every word covered by a repeated run of `min_words` words goes, with the white space before it; runs are judged on the
     texts as they came. Other text stays as it is. All rows come back; null texts stay null and have 0 words.
     """
-    found = find_repeated_passages(documents, folder, min_words).withColumnRenamed("doc_id", "_doc").withColumnRenamed("text_hash", "_hash")
+    found = find_repeated_passages(documents, folder, min_words).withColumnRenamed("doc_id", "_doc").withColumnRenamed("text_hash", "_hash").withColumnRenamed("passages", "_passages")
     joined = documents.join(found, (F.col("doc_id").cast("long") == F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
 
     @F.arrow_udf("struct<text: string, n_words: bigint, n_removed: bigint>")
@@ -245,5 +245,5 @@ def remove_repeated_passages(documents: DataFrame, folder: str, min_words: int =
                 kept[row] = (text if stays[0] else text.lstrip()).decode()
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(counts), pa.array(removed)], names=["text", "n_words", "n_removed"])
 
-    done = joined.withColumn("_cut", cut("text", "passages"))
+    done = joined.withColumn("_cut", cut("text", "_passages"))
     return done.select(*[F.col("_cut.text").alias("text") if name == "text" else name for name in documents.columns if name not in ("n_words", "n_removed")], "_cut.n_words", "_cut.n_removed")

@@ -89,6 +89,8 @@ def test_repeated_passages_are_cut_from_later_documents(spark, odd_documents):
             if first[tuple(own[k : k + 13])] < row.doc_id:
                 gone |= set(range(k, k + 13))
         assert (row.n_words, row.n_removed, words) == (len(own), len(gone), [word for k, word in enumerate(own) if k not in gone])
+    clash = odd_documents.select("doc_id", "text", F.lit("kept").alias("passages"))
+    assert substring_dedup.remove_repeated_passages(clash, work_dir(spark, "t"), 13).filter("passages = 'kept'").count() == 17
     assert substring_dedup.remove_repeated_passages(empty(odd_documents), work_dir(spark, "t")).count() == 0
 
 
@@ -144,6 +146,14 @@ def test_byte_bpe_equals_the_library_and_decodes(spark, odd_documents):
         assert row.ids == library.encode_ordinary(row.copy or "") and bytes(row.decoded) == (row.copy or "").encode()
 
 
+def test_an_id_without_a_token_is_an_error(spark):
+    ranks = {bytes([k]): k for k in range(256)}
+    rows = spark.createDataFrame([([104, 105],), ([],), (None,)], "ids array<int>")
+    assert [row.decoded and bytes(row.decoded) for row in byte_bpe.decode_ids(rows, ranks).collect()] == [b"hi", b"", None]
+    with pytest.raises(Exception, match="no token has the id 300"):
+        byte_bpe.decode_ids(spark.createDataFrame([([300],)], "ids array<int>"), ranks).collect()
+
+
 def test_token_files_give_back_every_document_in_order(spark, odd_documents):
     from tokenizers import Tokenizer
 
