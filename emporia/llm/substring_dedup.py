@@ -3,7 +3,8 @@
 Each run of `min_words` words has an anchor, the smallest hash among the six-word sequences in it, so equal runs share it. Stretches
 of runs with one anchor form segments, and the anchor decides the shard: all places where a passage stands meet in one
 shard, each distinct segment once. An index of the shard is searched for every run of its segments, and tells the
-first document that holds it. Segments whose anchor occurs in a single document are never moved.
+first document that holds it. Segments are compared by hash first: their text is read again, from the first document
+that holds it, only where an anchor has several different ones. Segments whose anchor occurs in a single document are never moved.
 
 A line that many documents share gives one anchor a different segment in each of them. Where these are too many for one
 index, their runs are spread by the hash of the whole run, which equal runs share too.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from emporia.llm.fm_index import FmIndex
 from emporia.llm.words import all_words, gather, mix, sequence_hashes, split_words, text_blocks
 
-#: Bits of the filter of repeated anchors, 16 MB. When it fills up, more segments are moved; none is lost.
+#: Bits of the filters of repeated anchors and of texts to read, 16 MB. When one fills up, more is moved; nothing is lost.
 FILTER_BITS = 27
 #: Words in an anchor. Shorter sequences recur by chance, longer ones make more segments.
 ANCHOR_WORDS = 6
@@ -48,8 +49,24 @@ def _segments(first: np.ndarray, hashes: np.ndarray, min_words: int) -> tuple[np
     return lowest[run[begin]], text[run[begin]], run[begin], np.diff(np.append(begin, len(run)))
 
 
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """A bit for each hash in the only column, at the place that its highest FILTER_BITS bits name."""
+    bit = F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS)
+    rows = hashes.select(F.shiftright(bit, 15).alias("row"), (bit % 32_768).alias("bit"))
+    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for row in rows.groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+        bits[row["row"] * 4096 : (row["row"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
+    return bits
+
+
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes whose bit is set."""
+    at = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return np.flatnonzero(bits[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+
+
 def _repeated_anchors(documents: DataFrame, min_words: int) -> np.ndarray:
-    """A bit for each anchor found in more than one document, at its hash's highest FILTER_BITS bits."""
+    """The filter of anchors found in more than one document."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,17 +83,11 @@ def _repeated_anchors(documents: DataFrame, min_words: int) -> np.ndarray:
                     yield pa.record_batch({"anchor": anchor[begin].view(np.int64), "low": lowest, "high": highest})
 
     found = documents.select("doc_id", "text").mapInArrow(anchors, "anchor bigint, low bigint, high bigint")
-    repeated = found.groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high")
-    bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    rows = repeated.select(F.shiftright(bit, 15).alias("row"), (bit % 32_768).alias("bit"))
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for row in rows.groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
-        bits[row["row"] * 4096 : (row["row"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+    return _filter(found.groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high").select("anchor"))
 
 
 def _first_documents(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each distinct segment, sorted by anchor, the first document that holds each of its runs."""
+    """For each segment, sorted by anchor, segment and document, the first document that holds each of its runs."""
 
     def search(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows)
@@ -103,10 +114,14 @@ def _first_documents(min_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
             first[part] = _NONE
             first[k + held] = lowest[np.searchsorted(intervals, low[held])]
         parts = [one.tobytes() for one in np.split(first, np.cumsum(runs)[:-1])]
-        return pa.record_batch({"segment": table["segment"].combine_chunks(), "firsts": pa.array(parts, pa.binary())})
+        return pa.record_batch({"segment": table["segment"].combine_chunks(), "first_doc": table["first_doc"].combine_chunks(), "firsts": pa.array(parts, pa.binary())})
 
-    held, length, last = [], 0, None
+    held, length, last, latest = [], 0, None, None
     for batch in batches:
+        segments = batch["segment"].to_numpy()
+        again = np.concatenate([[segments[0] == latest], segments[1:] == segments[:-1]]) if len(batch) else np.zeros(0, bool)
+        latest = segments[-1] if len(batch) else latest
+        batch = batch.filter(pa.array(~again))
         anchors = batch["anchor"].to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(anchors)) + 1).tolist(), len(batch)] if len(batch) else [0]
         sizes = np.concatenate([[0], np.cumsum(pc.binary_length(batch["words"]).to_numpy())]) if len(batch) else [0]
@@ -146,8 +161,8 @@ def _first_documents_by_run(segments: DataFrame, min_words: int) -> DataFrame:
 
     runs = segments.mapInArrow(lambda batches: _single_runs(min_words, batches), "run bigint, segment bigint, at bigint, first_doc bigint")
     lowest = runs.groupBy("run").agg(F.min("first_doc").alias("first"))
-    found = runs.select("run", "segment", "at").join(lowest, "run").groupBy("segment").agg(F.sort_array(F.collect_list(F.struct("at", "first"))).alias("runs"))
-    return found.select("segment", packed("runs.first").alias("firsts"))
+    found = runs.join(lowest, "run").groupBy("segment", "first_doc").agg(F.sort_array(F.collect_list(F.struct("at", "first"))).alias("runs"))
+    return found.select("segment", "first_doc", packed("runs.first").alias("firsts"))
 
 
 def find_repeated_passages(documents: DataFrame, folder: str, min_words: int = 50) -> DataFrame:
@@ -161,43 +176,64 @@ def find_repeated_passages(documents: DataFrame, folder: str, min_words: int = 5
     keyed = documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
     repeated = spark.sparkContext.broadcast(_repeated_anchors(keyed, min_words))
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = repeated.value
-        for batch in batches:
-            ids, text_hash = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
-            for low, _, data, offsets in text_blocks(batch["text"]):
-                words = split_words(data, offsets)
-                anchor, text, begin, runs = _segments(words.first, words.hashes, min_words)
-                at = (anchor >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                some = np.flatnonzero(bits[at >> 3] >> (at & 7).astype(np.uint8) & 1)
-                if len(some) == 0:
-                    continue
-                anchor, text, begin, sizes = anchor[some], text[some], begin[some], runs[some] + min_words - 1
-                raw = data.tobytes()
-                parts = [raw[a:b] for a, b in zip(words.begin[begin].tolist(), words.end[begin + sizes - 1].tolist(), strict=True)]
+    def found_in(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Block by block: its first row, its words, and the segments with a repeated anchor."""
+        for low, _, data, offsets in text_blocks(batch["text"]):
+            words = split_words(data, offsets)
+            anchor, text, begin, runs = _segments(words.first, words.hashes, min_words)
+            some = _marked(repeated.value, anchor)
+            if len(some):
+                sizes = runs[some] + min_words - 1
                 order = mix(np.arange(1, int(sizes.max()) + 1, dtype=np.uint64)) | np.uint64(1)
                 starts = np.cumsum(sizes) - sizes
-                flat = gather(words.hashes, begin, sizes) * order[np.arange(int(sizes.sum())) - np.repeat(starts, sizes)]
-                whole = mix(np.add.reduceat(flat, starts) + sizes.astype(np.uint64))
+                flat = gather(words.hashes, begin[some], sizes) * order[np.arange(int(sizes.sum())) - np.repeat(starts, sizes)]
+                yield low, words, anchor[some], text[some], begin[some], sizes, mix(np.add.reduceat(flat, starts) + sizes.astype(np.uint64))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, text_hash = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
+            for low, words, anchor, text, begin, sizes, segment in found_in(batch):
                 yield pa.record_batch({
-                    "anchor": anchor.view(np.int64), "segment": whole.view(np.int64), "doc_id": ids[low + text],
-                    "text_hash": text_hash[low + text], "start": begin - words.first[text], "words": pa.array(parts, pa.binary()),
+                    "anchor": anchor.view(np.int64), "segment": segment.view(np.int64), "doc_id": ids[low + text], "text_hash": text_hash[low + text],
+                    "start": begin - words.first[text], "size": sizes, "octets": words.end[begin + sizes - 1] - words.begin[begin],
                 })
 
-    hashed = keyed.withColumn("text_hash", F.xxhash64("text"))
-    hashed.mapInArrow(segments, "anchor bigint, segment bigint, doc_id bigint, text_hash bigint, start bigint, words binary").write.parquet(folder, compression="zstd")
-    stored = spark.read.schema("anchor bigint, segment bigint, doc_id bigint, text_hash bigint, start bigint, words binary").parquet(folder)
-    distinct = stored.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first_doc"), F.min("words").alias("words"))
-    # copies count here too, so this finds every anchor that is too large, and few others
-    large = stored.groupBy("anchor").agg(F.sum(F.octet_length("words")).alias("size")).filter(F.col("size") > INDEX_BYTES).select("anchor").collect()
-    indexed = distinct
+    columns = "anchor bigint, segment bigint, doc_id bigint, text_hash bigint, start bigint, size bigint, octets bigint"
+    keyed.withColumn("text_hash", F.xxhash64("text")).mapInArrow(places, columns).write.parquet(f"{folder}/places", compression="zstd")
+    stored = spark.read.schema(columns).parquet(f"{folder}/places")
+    distinct = stored.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.max("octets").alias("octets"))
+    distinct.write.parquet(f"{folder}/segments", compression="zstd")
+    distinct = spark.read.schema("anchor bigint, segment bigint, first_doc bigint, last_doc bigint, octets bigint").parquet(f"{folder}/segments")
+    anchors = distinct.groupBy("anchor").agg(
+        F.min("segment").alias("low"), F.max("segment").alias("high"), F.min("first_doc").alias("first"), F.max("last_doc").alias("last"), F.sum("octets").alias("octets"))
+    varied = anchors.filter("low != high AND first != last")
+    wanted = distinct.join(varied.select("anchor"), "anchor", "left_semi").select("segment", "first_doc")
+    # the document is part of the hash, so that a text comes from one document only
+    first_places = spark.sparkContext.broadcast(_filter(wanted.select(F.col("segment").bitwiseXOR(F.shiftleft("first_doc", 64 - FILTER_BITS)).alias("place"))))
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            for low, words, anchor, text, begin, sizes, segment in found_in(batch):
+                doc = ids[low + text]
+                some = _marked(first_places.value, segment ^ (doc.view(np.uint64) << np.uint64(64 - FILTER_BITS)))
+                raw, ends = words.data.tobytes(), words.end[begin + sizes - 1]
+                parts = [raw[a:b] for a, b in zip(words.begin[begin[some]].tolist(), ends[some].tolist(), strict=True)]
+                yield pa.record_batch({"anchor": anchor[some].view(np.int64), "segment": segment[some].view(np.int64), "first_doc": doc[some], "words": pa.array(parts, pa.binary())})
+
+    indexed = keyed.mapInArrow(texts, "anchor bigint, segment bigint, first_doc bigint, words binary")
+    # few: each stands for INDEX_BYTES of different text
+    large = varied.filter(F.col("octets") > INDEX_BYTES).select("anchor").collect()
     if large:
         spread = F.broadcast(spark.createDataFrame(large, "anchor bigint"))
-        indexed = distinct.join(spread, "anchor", "left_anti")
-    shards = indexed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "anchor").sortWithinPartitions("anchor")
-    firsts = shards.mapInArrow(lambda batches: _first_documents(min_words, batches), "segment bigint, firsts binary")
+        indexed.join(spread, "anchor", "left_semi").write.parquet(f"{folder}/large", compression="zstd")
+        indexed = indexed.join(spread, "anchor", "left_anti")
+    shards = indexed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "anchor").sortWithinPartitions("anchor", "segment", "first_doc")
+    firsts = shards.mapInArrow(lambda batches: _first_documents(min_words, batches), "segment bigint, first_doc bigint, firsts binary")
     if large:
-        firsts = firsts.union(_first_documents_by_run(distinct.join(spread, "anchor", "left_semi"), min_words))
+        apart = spark.read.schema("anchor bigint, segment bigint, first_doc bigint, words binary").parquet(f"{folder}/large")
+        apart = apart.groupBy("segment").agg(F.min("first_doc").alias("first_doc"), F.min("words").alias("words"))
+        firsts = firsts.union(_first_documents_by_run(apart, min_words))
 
     @F.arrow_udf("array<struct<begin: bigint, end: bigint>>")
     def earlier(doc_id: pa.Array, start: pa.Array, firsts: pa.Array) -> pa.Array:
@@ -208,8 +244,12 @@ def find_repeated_passages(documents: DataFrame, folder: str, min_words: int = 5
             found.append([{"begin": begin + int(runs[a]), "end": begin + int(runs[b]) + min_words} for a, b in zip([0, *(cuts + 1)], [*cuts, -1], strict=True)] if len(runs) else None)
         return pa.array(found, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
 
-    places = stored.select("segment", "doc_id", "text_hash", "start").join(firsts, "segment")
-    passages = places.select("doc_id", "text_hash", earlier("doc_id", "start", "firsts").alias("found")).filter("found IS NOT NULL")
+    held = stored.select("segment", "doc_id", "text_hash", "start", "size")
+    searched = held.join(firsts, "segment").filter("doc_id = first_doc").select("doc_id", "text_hash", earlier("doc_id", "start", "firsts").alias("found")).filter("found IS NOT NULL")
+    # a later document with an equal segment repeats it as a whole
+    copied = held.join(distinct.filter("first_doc != last_doc").select("segment", "first_doc"), "segment").filter("doc_id > first_doc")
+    whole = F.array(F.struct(F.col("start").alias("begin"), (F.col("start") + F.col("size")).alias("end")))
+    passages = searched.union(copied.select("doc_id", "text_hash", whole.alias("found")))
     return passages.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_set("found")).alias("passages"))
 
 
