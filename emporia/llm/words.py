@@ -6,6 +6,7 @@ in blocks of bounded size, so memory follows the block (or the longest single te
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+#: Only the GNU C library has this function; others return memory by themselves.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 #: For plain words: every ASCII byte that is no letter or digit separates them.
@@ -51,6 +54,13 @@ class Words:
     hashes: np.ndarray
 
 
+def free_memory() -> None:
+    """Give unused memory back to the system. Python workers live on from stage to stage, so what they keep adds up."""
+    pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
+
+
 def text_blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Blocks (from row, to row, bytes, offsets) of about `most` bytes; a longer text is a block of its own. Null is empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -63,6 +73,7 @@ def text_blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int,
         to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
         yield row, to, data[offsets[row] : offsets[to]], offsets[row : to + 1] - offsets[row]
         row = to
+    free_memory()
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray, plain: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
