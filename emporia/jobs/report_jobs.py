@@ -14,6 +14,10 @@ def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return build_star(spark, sources(spark, folder), RUN_TS, RUN_DATE)
 
 
+def _loaded_events(star: dict[str, DataFrame]) -> DataFrame:
+    return star["stg_shop_events"].join(star["dds_fact_events"].select("event_id"), "event_id", "left_semi")
+
+
 def sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     return A.sales_by_weekday(s["dds_fact_sales"], s["dds_dim_date"]).select(
@@ -65,9 +69,19 @@ def order_total_vs_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per traffic source that get from a product view to a purchase, over all loaded events."""
-    s = _star(spark, folder)
-    return B.session_funnel(s["stg_shop_events"].join(s["dds_fact_events"].select("event_id"), "event_id", "left_semi"))
+    return B.session_funnel(_loaded_events(_star(spark, folder)))
 
 
 def weekly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return B.weekly_cohorts(_star(spark, folder)["dds_fact_events"])
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that share orders, to recommend companions on a product's page."""
+    return A.products_bought_together(_star(spark, folder)["dds_fact_sales"])
+
+
+def revenue_by_traffic_source(spark: SparkSession, folder: str) -> DataFrame:
+    """What each traffic source brings, by the last visit before an order."""
+    s = _star(spark, folder)
+    return B.revenue_by_traffic_source(s["dds_fact_sales"], s["stg_shop_orders"], _loaded_events(s))

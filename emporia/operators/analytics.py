@@ -83,3 +83,19 @@ def order_total_vs_lines(staged_orders: DataFrame, staged_items: DataFrame, tole
     gap = (total - line_total).cast(money)
     return (j.select("order_id", total.alias("total_amount"), line_total.alias("line_total"), gap.alias("gap"))
             .where(F.abs(F.col("gap")) > F.lit(tolerance)))
+
+
+def products_bought_together(fact_sales: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, and how much more often than chance (``lift``) they do.
+
+    The fact holds one line per order and product. Pairs are counted before they are shuffled, so what
+    moves follows the number of different pairs; adaptive execution splits a very large order's join.
+    """
+    lines = fact_sales.select("order_id", "product_id").distinct()
+    pairs = lines.withColumnRenamed("product_id", "product_a").join(lines.withColumnRenamed("product_id", "product_b"), "order_id")
+    together = pairs.where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    sold = lines.groupBy("product_id").agg(F.count("*").alias("orders"))
+    counted = together.join(sold.toDF("product_a", "orders_a"), "product_a").join(sold.toDF("product_b", "orders_b"), "product_b")
+    orders = lines.agg(F.count_distinct("order_id").cast("double")).scalar()
+    lift = F.col("orders_together") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return counted.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

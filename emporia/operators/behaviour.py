@@ -1,4 +1,4 @@
-"""How visitors move through the shop: the funnel inside a session, and the return of users week by week."""
+"""How visitors move through the shop: the funnel inside a session, the visit before an order, and the return of users week by week."""
 
 from __future__ import annotations
 
@@ -48,3 +48,32 @@ def weekly_cohorts(fact_events: DataFrame) -> DataFrame:
     size = F.max(F.when(F.col("weeks_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
     return active.withColumn("cohort_size", size).select(
         "cohort_week", "weeks_later", "cohort_size", "active_users", (F.col("active_users") / F.col("cohort_size")).alias("retention"))
+
+
+def last_visits(orders: DataFrame, visits: DataFrame) -> DataFrame:
+    """``orders`` (user_id, at, ...) with ``visit``, a struct with the referrer of the user's latest event at or before ``at``.
+
+    ``visits`` hold user_id, event_id, at and referrer; of several events at one time the largest event_id counts.
+    ``visit`` is null where the user had none. Rows are ordered within a user's day, and a day without an
+    earlier event takes the last one of the days before, so that a very busy user is spread over many tasks.
+    """
+    event = F.struct("at", F.col("event_id").alias("id"))
+    rows = visits.select("user_id", "at", event.alias("event"), F.struct("referrer").alias("visit")).unionByName(
+        orders.select("user_id", "at", F.struct("*").alias("order")), allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    # an order follows the events of its own time
+    so_far = Window.partitionBy("user_id", "day").orderBy("at", F.col("order").isNotNull(), "event.id").rowsBetween(Window.unboundedPreceding, 0)
+    same_day = rows.withColumn("same_day", F.last("visit", ignorenulls=True).over(so_far)).where("order IS NOT NULL")
+    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("user_id", "day").agg(F.max_by("visit", "event").alias("latest"))
+    days = days.select("user_id", "day", F.last("latest", ignorenulls=True).over(before).alias("earlier"))
+    return same_day.join(days, ["user_id", "day"]).select("order.*", F.coalesce("same_day", "earlier").alias("visit"))
+
+
+def revenue_by_traffic_source(fact_sales: DataFrame, staged_orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Orders, customers and revenue by the referrer of the visit that each customer made last before ordering."""
+    sold = fact_sales.groupBy("order_id", "user_id").agg(F.sum("amount").alias("amount"))
+    orders = sold.join(staged_orders.select("order_id", F.col("created_at").alias("at")), "order_id")
+    credited = last_visits(orders, events.select("user_id", "event_id", F.col("timestamp").alias("at"), "referrer"))
+    return credited.groupBy(F.col("visit").isNotNull().alias("visited"), F.col("visit.referrer").alias("referrer")).agg(
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("user_id").alias("customers"),
+        F.sum("amount").cast("double").alias("revenue"))

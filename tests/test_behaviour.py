@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporia import schemas
-from emporia.operators import behaviour, marts
+from emporia.operators import analytics, behaviour, marts
 from emporia.plans.feed import append_documents, collections, ingest_with_feed, store_collections
 from emporia.plans.ingest import ingest, table_counts
 from emporia.plans.publish import Target, publish_marts
@@ -51,6 +51,28 @@ def test_cohorts_return_in_later_weeks(spark):
                      (D(2026, 12, 7), 0, 1, 1, 1.0), (D(2026, 12, 7), 1, 1, 1, 1.0)]
 
 
+def test_products_bought_together_are_compared_with_chance(spark):
+    baskets = {"o1": "abc", "o2": "ab", "o3": "a", "o4": "d", "o5": "ad"}
+    lines = spark.createDataFrame([(o, p) for o, held in baskets.items() for p in held], "order_id string, product_id string")
+    found = {(r.product_a + r.product_b): tuple(r)[2:] for r in analytics.products_bought_together(lines).collect()}
+    assert found == {"ab": (2, 4, 2, 2 * 5 / 8), "ac": (1, 4, 1, 5 / 4), "bc": (1, 2, 1, 5 / 2), "ad": (1, 4, 2, 5 / 8)}
+    assert analytics.products_bought_together(lines.limit(0)).count() == 0
+
+
+def test_an_order_is_credited_to_the_last_visit_before_it(spark):
+    prepare(spark)
+    at = lambda day, hour: dt.datetime(2026, 12, day, hour)
+    visits = [("u", "e1", at(1, 9), "bing"), ("u", "e3", at(3, 9), "mail"), ("u", "e2", at(3, 9), "ads"), ("u", "e4", at(5, 9), None),
+              ("v", "e5", at(2, 9), "ads")]
+    orders = [("o1", "u", at(1, 8)), ("o2", "u", at(1, 9)), ("o3", "u", at(3, 8)), ("o4", "u", at(4, 0)), ("o5", "u", at(5, 10)),
+              ("o6", "v", at(1, 9)), ("o7", "w", at(9, 9)), ("o8", "u", at(3, 10))]
+    events = spark.createDataFrame(visits, "user_id string, event_id string, timestamp timestamp, referrer string")
+    staged = spark.createDataFrame([(o, t) for o, _, t in orders], "order_id string, created_at timestamp")
+    sales = spark.createDataFrame([(o, u, k + 1) for k, (o, u, _) in enumerate(orders)] + [("o1", "u", 100)], "order_id string, user_id string, amount long")
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in behaviour.revenue_by_traffic_source(sales, staged, events).collect()}
+    assert found == {(False, None): (3, 3, 114.0), (True, "bing"): (2, 1, 5.0), (True, "mail"): (2, 1, 12.0), (True, None): (1, 1, 5.0)}
+
+
 def test_measures_take_filters_and_grouping_columns(spark):
     daily = spark.createDataFrame([(D(2026, 12, 6), 10.0, 1, 10.0), (D(2026, 12, 7), 20.0, 2, 5.0), (D(2026, 12, 8), 30.0, 3, 15.0)],
                                   "sale_date date, total_revenue double, total_orders long, avg_order_value double")
