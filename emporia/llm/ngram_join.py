@@ -1,28 +1,29 @@
 """Groups of texts whose sets of word n-grams have a high Jaccard similarity, without comparing all pairs.
 
-Equal sets count as one. Two sets that are similar enough share at least two n-grams among their first ones, in an
-order common to all sets that puts very frequent n-grams last. These prefixes are indexed. A first round links each set
-to the set it shares most of its prefix with, which joins large groups of near copies at once. A second round
-compares sets of different groups only: n-grams that stand in few groups are matched singly, those in many groups in
-combinations of two. Every link is verified on the whole sets.
+Equal sets count as one. Sets are cut into parts by the hashes of their n-grams, into more parts than similar sets can
+differ in, so that two similar sets have a whole part in common. The sets that share a part with the smallest set of
+that part are its fan, and two similar sets always stand in one fan. A first round links each set to the smallest one it
+shares most parts with, which joins large groups of near copies at once. A second round compares the sets of a fan that
+are still in different groups, on the whole sets. What is stored and shuffled follows the texts, not the pairs.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.components import connected_components
 from emporia.llm.words import mix, sequence_hashes, split_words, text_blocks, whole_hash
 
-#: Bound of the table of frequent n-grams: each makes up at least this part of all n-grams (32 MB at most).
-FREQUENT = 1 << 22
-#: N-grams that stand in more groups than this are matched in combinations of two.
-MOST_GROUPS = 16
+#: Sets of a fan are compared in blocks of about this many n-grams (8 MB).
+BLOCK_GRAMS = 1 << 20
+#: Whole sets leave a Python worker in batches of about this many bytes.
+BATCH_BYTES = 1 << 24
 FILTER_BITS = 24
 
 
@@ -53,50 +54,67 @@ def _once(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _summaries(documents: DataFrame, n: int) -> DataFrame:
-    """A row (doc_id, text_hash, size, set) for each document, and rows (grams, counts) with the n-grams frequent in a batch."""
+    """A row (doc_id, text_hash, size, set) for each document."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, distinct = [], [], {}
-            for _, grams in shingle_sets(batch["text"], n):
-                sizes.append(len(grams))
-                keys.append(_set_hash(grams))
-                distinct[keys[-1]] = grams
-            grams = np.concatenate([np.zeros(0, np.uint64), *distinct.values()])
-            del distinct
-            grams.sort()
-            begin = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[: len(grams)])
-            counts = np.diff(np.append(begin, len(grams)))
-            often = counts >= max(2, len(grams) / FREQUENT)
-            nothing = pa.nulls(len(batch), pa.int64())
-            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), nothing, nothing], names=names)
-            nothing = pa.nulls(int(often.sum()), pa.int64())
-            yield pa.record_batch([nothing, nothing, nothing, nothing, pa.array(grams[begin[often]].view(np.int64)), pa.array(counts[often])], names=names)
-
-    names = ["doc_id", "text_hash", "size", "set", "gram", "times"]
-    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(summarise, ", ".join(f"{name} bigint" for name in names))
-
-
-def _prefixes(documents: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """The first n-grams of each set, enough for similar sets to share two of them."""
-    known = documents.sparkSession.sparkContext.broadcast(frequent)
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = known.value
+            found = [(len(grams), _set_hash(grams)) for _, grams in shingle_sets(batch["text"], n)]
+            sizes, keys = (pa.array([one[k] for one in found], pa.int64()) for k in (0, 1))
+            yield pa.record_batch([batch["doc_id"], batch["text_hash"], sizes, keys], names=["doc_id", "text_hash", "size", "set"])
+
+    hashed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return hashed.mapInArrow(summarise, "doc_id bigint, text_hash bigint, size bigint, set bigint")
+
+
+def size_classes(percent: int) -> tuple[list[int], list[tuple[int, int]]]:
+    """The least size of each class, and for each class into how many parts it cuts a set and how many of them may be empty.
+
+    Similar sets are of the same or of neighbouring classes. They differ in a bounded number of n-grams, so of one part more
+    than that, and as many again as may be empty, one that is not empty is equal. No parts are needed where only equal
+    sets are similar. One part stands for each n-gram by itself, where sets are too small for their differences.
+    """
+    least = [2]
+    while least[-1] < 1 << 40:
+        least.append(100 * least[-1] // percent + 1)
+    parts = []
+    for k, after in enumerate(least[1:]):
+        differences = 2 * (after - 1) * (100 - percent) // (100 + percent)
+        empty = 1 + differences // 8
+        enough = 2.8 * (differences + 1) <= least[max(k - 1, 0)] + 4
+        parts.append((0 if differences == 0 else differences + 1 + empty if enough else 1, empty))
+    return least, parts
+
+
+def part_hashes(grams: np.ndarray, parts: int, empty: int) -> np.ndarray:
+    """A hash of each part of a sorted set. A set with more than `empty` empty parts is also cut in other ways, until one has fewer."""
+    if parts < 2:
+        return grams[: parts * len(grams)]
+    starts, found = np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts), []
+    while True:
+        at = np.searchsorted(grams, starts)
+        full = np.diff(at, append=len(grams)) > 0
+        found.append(np.add.reduceat(grams, at[full]))
+        if parts - len(found[-1]) <= empty:
+            return np.concatenate(found)
+        grams = np.sort(mix(grams + np.uint64(1)))
+
+
+def _parts(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """The parts of each set, cut as in its own class of sizes and as in the next one."""
+    least, classes = size_classes(percent)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, found = [], [], []
+            keys, found = [], [np.zeros(0, np.uint64)]
             for key, grams in _once(batch["text"], n):
-                if len(last):
-                    late = last[np.minimum(np.searchsorted(last, grams), len(last) - 1)] == grams
-                    grams = np.concatenate([grams[~late], grams[late]])
-                keys.append(key)
-                sizes.append(len(grams))
-                found.append(grams[: len(grams) - (percent * len(grams) + 99) // 100 + 2].copy())
-            counts = np.fromiter(map(len, found), np.int64, len(found))
-            grams = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
-            yield pa.record_batch({"gram": grams, "set": np.repeat(np.array(keys, np.int64), counts), "size": np.repeat(np.array(sizes, np.int64), counts)})
+                own = bisect_right(least, len(grams)) - 1
+                for k in (own, own + 1):
+                    keys.append(key)
+                    found.append(part_hashes(grams, *classes[k]) + np.uint64(k))
+            counts = np.fromiter(map(len, found[1:]), np.int64, len(keys))
+            yield pa.record_batch({"part": mix(np.concatenate(found)).view(np.int64), "set": np.repeat(np.array(keys, np.int64), counts)})
 
-    return documents.select("text").mapInArrow(index, "gram bigint, set bigint, size bigint")
+    return documents.select("text").mapInArrow(cut, "part bigint, set bigint")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -125,15 +143,59 @@ def _sets(documents: DataFrame, n: int, wanted: DataFrame) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, blobs = [], []
+            keys, blobs, size = [], [], 0
             for key, grams in _once(batch["text"], n):
                 at = (key & (1 << 64) - 1) >> 64 - FILTER_BITS
                 if bits[at >> 3] >> (at & 7) & 1:
                     keys.append(key)
                     blobs.append(grams.tobytes())
-            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(blobs, pa.binary())], names=["set", "grams"])
+                    size += len(blobs[-1])
+                if size > BATCH_BYTES:
+                    yield packed(keys, blobs)
+                    keys, blobs, size = [], [], 0
+            yield packed(keys, blobs)
+
+    def packed(keys: list[int], blobs: list[bytes]) -> pa.RecordBatch:
+        sizes = pa.array([len(blob) // 8 for blob in blobs], pa.int64())
+        return pa.record_batch([pa.array(keys, pa.int64()), sizes, pa.array(blobs, pa.binary())], names=["set", "size", "grams"])
 
-    return documents.select("text").mapInArrow(collect, "set bigint, grams binary")
+    return documents.select("text").mapInArrow(collect, "set bigint, size bigint, grams binary")
+
+
+def _compared(fans: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The similar pairs (a, b) of sets that stand in one fan but in different groups.
+
+    In each fan the sets outside the group of its smallest set are compared with all others, block by block.
+    """
+
+    def compare(fan: pa.Table) -> pa.Table:
+        fan = fan.sort_by("size").combine_chunks()
+        keys, group, sizes, one, other = (fan[name].to_numpy() for name in ("set", "group", "size", "one_side", "other_side"))
+        grams = np.concatenate([np.frombuffer(blob.as_buffer(), np.uint64) for blob in fan["grams"]])
+        distinct, grams = np.unique(grams, return_inverse=True)
+        ends, marks, found = np.cumsum(sizes), np.zeros(len(distinct), np.int32), []
+        for k in np.flatnonzero(one).tolist():
+            own = grams[ends[k] - sizes[k] : ends[k]]
+            low, high = np.searchsorted(sizes, -(-percent * sizes[k] // 100)), np.searchsorted(sizes, 100 * sizes[k] // percent, "right")
+            begin = ends[low:high] - sizes[low:high]
+            marks[own] = 1
+            common = np.add.reduceat(marks[grams[begin[0] : ends[high - 1]]], begin - begin[0])
+            marks[own] = 0
+            alike = 100 * common >= percent * (sizes[k] + sizes[low:high] - common)
+            near = low + np.flatnonzero(alike & other[low:high] & (group[low:high] != group[k]))
+            found += [(keys[k], keys[j]) for j in near.tolist()]
+        return pa.table({name: pa.array([pair[side] for pair in found], pa.int64()) for side, name in enumerate("ab")})
+
+    grouped = fans.join(sets.select("set", "size"), "set").join(groups, F.col("set") == F.col("key"), "left").select("lead", "set", "size", F.coalesce("label", "set").alias("group"))
+    main = grouped.filter("set = lead").select("lead", F.col("group").alias("main"))
+    members = grouped.join(main, "lead").withColumn("apart", F.col("group") != F.col("main"))
+    blocks = members.groupBy("lead").agg(*[F.ceil(F.sum(size) / BLOCK_GRAMS).alias(name) for name, size in (("ones", F.when(F.col("apart"), F.col("size"))), ("others", F.col("size")))])
+    members = members.join(blocks.filter("ones > 0"), "lead")
+    block, every = (lambda count: F.pmod(F.xxhash64("set"), count)), (lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1)))
+    ones = members.filter("apart").select("lead", "set", "group", block("ones").alias("one"), every("others").alias("other"), F.lit(True).alias("one_side"), F.lit(False).alias("other_side"))
+    others = members.select("lead", "set", "group", every("ones").alias("one"), block("others").alias("other"), F.lit(False).alias("one_side"), F.lit(True).alias("other_side"))
+    placed = ones.union(others).groupBy("lead", "one", "other", "set", "group").agg(F.bool_or("one_side").alias("one_side"), F.bool_or("other_side").alias("other_side"))
+    return placed.join(sets, "set").groupBy("lead", "one", "other").applyInArrow(compare, "a bigint, b bigint")
 
 
 def group_similar(documents: DataFrame, folder: str, words: int = 5, percent: int = 80) -> DataFrame:
@@ -154,43 +216,15 @@ def group_similar(documents: DataFrame, folder: str, words: int = 5, percent: in
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
-    summaries = stored(_summaries(rows, words), "summaries")
-    described = summaries.filter("set IS NOT NULL").select("doc_id", "text_hash", "size", "set")
-    least = (described.agg(F.sum("size")).first()[0] or 0) / FREQUENT
-    often = summaries.filter("gram IS NOT NULL").groupBy("gram").agg(F.sum("times").alias("times")).filter(F.col("times") >= F.lit(max(3.0, least)))
-    frequent = np.sort(often.select("gram").toArrow()["gram"].to_numpy().view(np.uint64))
-
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stored(pairs, f"{name}_pairs")
-        sets = _sets(rows, words, pairs.select(F.explode(F.array("a", "b")).alias("set")))
-        # both sides of the comparison read one exchange of the sets
-        return stored(_verified(pairs, sets.dropDuplicates(["set"]), percent), name)
-
-    def alike(one: str, other: str) -> Column:
-        return 100 * F.least(one, other) >= percent * F.greatest(one, other)
-
-    by_gram = Window.partitionBy("gram")
-    grams = _prefixes(rows, words, percent, frequent).repartition("gram").dropDuplicates(["gram", "set"])
-    lead = F.min(F.struct("set", "size")).over(by_gram)
-    index = stored(grams.withColumn("lead", lead).withColumn("last", F.max("set").over(by_gram)).filter("lead.set != last").drop("last"), "index")
-    leaders = index.filter((F.col("set") != F.col("lead.set")) & alike("size", "lead.size")).groupBy("set", "lead.set").agg(F.count("*").alias("common")).toDF("a", "b", "common")
-    nearest = leaders.filter("common >= 2").groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
-    first_links = verified(nearest, "first_links")
+    described = stored(_summaries(rows, words), "summaries")
+    by_part = Window.partitionBy("part")
+    met = _parts(rows, words, percent).select("set", F.min("set").over(by_part).alias("lead"), F.max("set").over(by_part).alias("last")).filter("lead != last")
+    fans = stored(met.groupBy("lead", "set").agg(F.count("*").alias("common")), "fans")
+    sets = stored(_sets(rows, words, fans.select("set")).dropDuplicates(["set"]), "sets")
+    nearest = fans.filter("set != lead").groupBy(F.col("set").alias("a")).agg(F.max_by("lead", F.struct("common", "lead")).alias("b"))
+    first_links = stored(_verified(nearest, sets, percent), "first_links")
     groups = connected_components(first_links, f"{folder}/first_groups")
-
-    labelled = index.select("gram", "set", "size").join(groups, F.col("set") == F.col("key"), "left").select("gram", "set", "size", F.coalesce("label", "set").alias("group"))
-    spans = labelled.groupBy("gram").agg(F.approx_count_distinct("group").alias("groups"), F.min("group").alias("low"), F.max("group").alias("high"))
-    apart = stored(labelled.join(spans.filter("low != high").select("gram", "groups"), "gram"), "apart")
-    frequent_of = apart.filter(F.col("groups") > MOST_GROUPS).groupBy("set", "size", "group").agg(F.sort_array(F.collect_list("gram")).alias("grams"))
-    busy = frequent_of.select("set", F.lit(True).alias("busy"))
-    single = apart.filter(F.col("groups") <= MOST_GROUPS).join(busy, "set", "left").select(F.col("gram").alias("match"), "set", "size", "group", F.coalesce("busy", F.lit(False)).alias("enough"))
-    others = F.transform(F.slice("grams", F.col("at") + 2, F.size("grams")), lambda other: F.xxhash64("one", other))
-    combined = frequent_of.select("set", "size", "group", "grams", F.posexplode("grams").alias("at", "one")).select(F.explode(others).alias("match"), "set", "size", "group", F.lit(True).alias("enough"))
-    left, right = (single.union(combined).select("match", *[F.col(name).alias(f"{name}_{side}") for name in ("set", "size", "group", "enough")]) for side in "ab")
-    met = left.join(right, "match").filter((F.col("group_a") < F.col("group_b")) & alike("size_a", "size_b"))
-    # one n-gram in common suffices only where a second one can be among those matched in combinations
-    shared = met.groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b")).agg(F.count("*").alias("common"), F.max(F.col("enough_a") & F.col("enough_b")).alias("enough"))
-    more_links = verified(shared.filter("common >= 2 OR enough").select("a", "b"), "more_links")
+    more_links = stored(_compared(fans.select("lead", "set"), groups, sets, percent), "more_links")
     if not more_links.isEmpty():
         groups = connected_components(first_links.union(more_links), f"{folder}/groups")
 

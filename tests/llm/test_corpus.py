@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from bisect import bisect_right
 from pathlib import Path
 
 import numpy as np
@@ -59,6 +60,36 @@ def test_similar_texts_are_grouped_as_by_comparing_all_pairs(spark, odd_document
     assert ngram_join.group_similar(empty(odd_documents), work_dir(spark, "t")).count() == 0
 
 
+def test_similar_texts_among_many_that_share_most_of_their_words(spark):
+    """Made-up variants of one text, each with other words changed: most resemble each other a little too weakly."""
+    words, rows = prose(3, 150).split(), []
+    for doc in range(90):
+        text = list(words)
+        for k in range(1 + doc % 7):
+            text[(doc // 2 * 31 + k * 23) % 150] = f"new{doc // 2}x{k}"
+        rows.append((doc, " ".join(text)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for n, percent in ((4, 85), (2, 55)):
+        found = ngram_join.group_similar(documents, work_dir(spark, "t"), words=n, percent=percent).collect()
+        assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str) == brute_groups(rows, n, percent)
+
+
+def test_similar_sets_have_an_equal_part():
+    """Sets at the limit of similarity, of many sizes and thresholds."""
+    draw = np.random.default_rng(1)
+    for percent in (51, 60, 75, 80, 85, 95):
+        least, classes = ngram_join.size_classes(percent)
+        for size in [*range(2, 60), 300, 2000]:
+            grams = draw.integers(1, 2**63, 2 * size, np.uint64) * np.uint64(2)
+            for smaller in {size, -(-percent * size // 100), (size + percent * size // 100) // 2}:
+                common = -(-percent * (size + smaller) // (100 + percent))
+                if common > smaller:
+                    continue
+                one, other = np.sort(grams[:size]), np.sort(grams[size - common : size - common + smaller])
+                cut = lambda one: {(k, int(part)) for at in [bisect_right(least, len(one)) - 1] for k in (at, at + 1) for part in ngram_join.part_hashes(one, *classes[k])}
+                assert common == size == smaller or cut(one) & cut(other)
+
+
 def test_one_document_of_each_group_stays(spark, odd_documents):
     kept = ngram_join.keep_one_of_each_group(odd_documents, work_dir(spark, "t"))
     assert kept.columns == odd_documents.columns
