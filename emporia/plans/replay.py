@@ -134,7 +134,7 @@ def replay(spark: SparkSession, frames: dict[str, DataFrame], schedule) -> dict[
 
     q = None
     for c in COLLECTIONS:
-        part = V.rejected(rows[c], c).join(rows[c].select("_id", "_last").distinct(), "_id")
+        part = V.rejected(rows[c], c, "_last")
         q = part if q is None else q.unionByName(part)
     out["quarantine"] = q.withColumn("loaded_at", F.col("_last")).drop("_last")
 
@@ -155,10 +155,8 @@ def replay(spark: SparkSession, frames: dict[str, DataFrame], schedule) -> dict[
                                                "v.loaded_at")
 
     ev_cols = [c for c in merge.EVENT_COLUMNS if c != "event_id"]
-    events = valid["events"].groupBy("event_id").agg(
-        F.min_by(F.struct(*ev_cols, F.col("_first").alias("loaded_at")), F.struct("_first", "_id")).alias("v"),
-        F.min("_first").alias("event_first"))
-    out["stg_shop_events"] = events.select("event_id", *[f"v.{c}" for c in ev_cols], "v.loaded_at")
+    events = merge.first_rows(valid["events"].select("event_id", *ev_cols, "_first", "_id"), "event_id", ["_first", "_id"])
+    out["stg_shop_events"] = events.select("event_id", *ev_cols, F.col("_first").alias("loaded_at"))
 
     runs = schedule.run_times(spark, frames)
     calendar, cover = calendar_cover(spark, runs)
@@ -178,23 +176,25 @@ def replay(spark: SparkSession, frames: dict[str, DataFrame], schedule) -> dict[
     versions = dims.user_versions_from_states(states)
     out["dds_dim_users"] = versions.drop("run_seq")
 
-    user_first = valid["users"].groupBy("user_id").agg(F.min("_first").alias("user_first"))
+    # a user has one entry per version, which are few
+    history = versions.groupBy("user_id").agg(
+        F.min("run_seq").alias("user_first"), F.collect_list(F.struct("run_seq", "user_sk")).alias("versions"))
     product_first = valid["products"].groupBy("product_id").agg(F.min("_first").alias("product_first"))
     cov = F.broadcast(cover)
 
     # Sales lines: loaded at the first run where everything they need is known.
     heads = orders.select("order_id", "user_id", F.to_date("created_at").alias("sale_date"))
     lines = (items.select("order_id", "product_id", "line_first").join(heads, "order_id")
-             .join(user_first, "user_id").join(product_first, "product_id")
+             .join(history, "user_id").join(product_first, "product_id")
              .join(cov.withColumnRenamed("date", "sale_date"), "sale_date")
-             .withColumn("load_run", F.greatest("line_first", "user_first", "product_first", "cover_run")))
+             .withColumn("load_run", F.greatest("line_first", "user_first", "product_first", "cover_run"))
+             .withColumn("user_sk", _version_at("load_run")).drop("versions"))
     at_load = (occ.join(lines.select("order_id", "product_id", "load_run"), ["order_id", "product_id"])
                .where(F.col("_first") <= F.col("load_run"))
                .groupBy("order_id", "product_id")
                .agg(F.max_by(F.struct("quantity", "total"),
                              F.struct(F.least("_last", "load_run"), "_id", "position")).alias("v")))
     sales = lines.join(at_load, ["order_id", "product_id"])
-    sales = _with_version(sales, versions, ["order_id", "product_id"])
     out["dds_fact_sales"] = sales.select(
         surrogate_key("order_id", "product_id").alias("sale_sk"), "user_sk",
         surrogate_key("product_id").alias("product_sk"), "order_id", "product_id", "user_id", "sale_date",
@@ -203,12 +203,11 @@ def replay(spark: SparkSession, frames: dict[str, DataFrame], schedule) -> dict[
         F.date_format("sale_date", "yyyyMMdd").cast("int").alias("date_sk"),
         F.col("line_first").alias("staged_run"))
 
-    ev = (events.select("event_id", "event_first", *[F.col(f"v.{c}").alias(c) for c in ev_cols])
-          .withColumn("event_date", F.to_date("timestamp"))
-          .join(user_first, "user_id")
+    ev = (events.withColumn("event_date", F.to_date("timestamp"))
           .join(cov.withColumnRenamed("date", "event_date"), "event_date")
-          .withColumn("load_run", F.greatest("event_first", "user_first", "cover_run")))
-    ev = _with_version(ev, versions, ["event_id"])
+          .join(history, "user_id")
+          .withColumn("load_run", F.greatest("_first", "user_first", "cover_run"))
+          .withColumn("user_sk", _version_at("load_run")))
     out["dds_fact_events"] = ev.select(
         surrogate_key("event_id").alias("event_sk"), "user_sk", "event_id", "user_id", "event_date",
         "event_type", "session_id", "page", "device", "browser", "referrer",
@@ -217,13 +216,6 @@ def replay(spark: SparkSession, frames: dict[str, DataFrame], schedule) -> dict[
     return out
 
 
-def _with_version(df: DataFrame, versions: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds the user_sk of the version current at each row's load run.
-
-    A user has one row per version, so the join fans out by the (small) number of
-    versions of a user before the pick per key.
-    """
-    v = versions.select("user_id", F.col("user_sk").alias("_sk"), F.col("run_seq").alias("_open"))
-    j = df.select(*keys, "user_id", "load_run").join(v, "user_id").where(F.col("_open") <= F.col("load_run"))
-    pick = j.groupBy(*keys).agg(F.max_by("_sk", "_open").alias("user_sk"))
-    return df.join(pick, keys)
+def _version_at(run: str) -> Column:
+    """The user_sk of the newest of a user's ``versions`` that was open at the run."""
+    return F.array_max(F.filter("versions", lambda v: v["run_seq"] <= F.col(run)))["user_sk"]
