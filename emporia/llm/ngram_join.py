@@ -4,7 +4,9 @@ Equal sets count as one. Sets are cut into parts by the hashes of their n-grams,
 differ in, so that two similar sets have a whole part in common. The sets that share a part with the smallest set of
 that part are its fan, and two similar sets always stand in one fan. A first round links each set to the smallest one it
 shares most parts with, which joins large groups of near copies at once. A second round compares the sets of a fan that
-are still in different groups, on the whole sets. What is stored and shuffled follows the texts, not the pairs.
+are still in different groups. Both rounds look at sketches first, a few bits for each n-gram, which tell most different
+sets apart without a doubt; whole sets are moved only where sketches are alike. What is stored and shuffled follows the
+texts, not the pairs.
 """
 
 from __future__ import annotations
@@ -44,6 +46,24 @@ def _set_hash(grams: np.ndarray) -> int:
     return int(mix(np.array([grams.sum() + np.uint64(len(grams))], np.uint64)).view(np.int64)[0])
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """For each of 2 to 4 times as many bits as n-grams whether an odd number of n-grams falls on it.
+
+    Each n-gram that only one of two sets has changes one bit, so the sets differ in at least as many n-grams as bits.
+    """
+    bits = max(64, 1 << (2 * len(grams) - 1).bit_length()) if len(grams) else 64
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def folded(sketches: np.ndarray, width: int) -> np.ndarray:
+    """Sketches (the last axis holds their 64-bit words) as they would be with only `width` words."""
+    while sketches.shape[-1] > width:
+        half = sketches.shape[-1] // 2
+        sketches = sketches[..., :half] ^ sketches[..., half:]
+    return sketches
+
+
 def _once(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
     """Hash and n-grams of the distinct sets of two n-grams or more. A smaller set is similar to none but its equals."""
     seen = set()
@@ -54,16 +74,16 @@ def _once(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _summaries(documents: DataFrame, n: int) -> DataFrame:
-    """A row (doc_id, text_hash, size, set) for each document."""
+    """A row (doc_id, text_hash, size, set, sketch) for each document."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(grams), _set_hash(grams)) for _, grams in shingle_sets(batch["text"], n)]
-            sizes, keys = (pa.array([one[k] for one in found], pa.int64()) for k in (0, 1))
-            yield pa.record_batch([batch["doc_id"], batch["text_hash"], sizes, keys], names=["doc_id", "text_hash", "size", "set"])
+            found = [(len(grams), _set_hash(grams), sketch(grams)) for _, grams in shingle_sets(batch["text"], n)]
+            columns = [pa.array([one[k] for one in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.record_batch([batch["doc_id"], batch["text_hash"], *columns], names=["doc_id", "text_hash", "size", "set", "sketch"])
 
     hashed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return hashed.mapInArrow(summarise, "doc_id bigint, text_hash bigint, size bigint, set bigint")
+    return hashed.mapInArrow(summarise, "doc_id bigint, text_hash bigint, size bigint, set bigint, sketch binary")
 
 
 def size_classes(percent: int) -> tuple[list[int], list[tuple[int, int]]]:
@@ -117,6 +137,23 @@ def _parts(documents: DataFrame, n: int, percent: int) -> DataFrame:
     return documents.select("text").mapInArrow(cut, "part bigint, set bigint")
 
 
+def _maybe_similar(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those whose sketches rule out that the sets are similar."""
+
+    @F.arrow_udf("boolean")
+    def alike(left: pa.Array, right: pa.Array, sizes: pa.Array) -> pa.Array:
+        found = []
+        for a, b, size in zip(left, right, sizes.to_pylist(), strict=True):
+            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            width = min(len(a), len(b))
+            apart = int(np.bitwise_count(folded(a, width) ^ folded(b, width)).sum())
+            found.append((100 + percent) * apart <= (100 - percent) * size)
+        return pa.array(found, pa.bool_())
+
+    left, right = (sketches.select(F.col("set").alias(name), F.col("sketch").alias(f"{name}_sketch"), F.col("size").alias(f"{name}_size")) for name in "ab")
+    return pairs.join(left, "a").join(right, "b").filter(alike("a_sketch", "b_sketch", F.col("a_size") + F.col("b_size"))).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets have at least `percent` percent of their union in common."""
 
@@ -162,39 +199,80 @@ def _sets(documents: DataFrame, n: int, wanted: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(collect, "set bigint, size bigint, grams binary")
 
 
-def _compared(fans: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The similar pairs (a, b) of sets that stand in one fan but in different groups.
+def _apart(fans: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The sets of each fan that has several groups, dealt over blocks (lead, one, other) of bounded size.
 
-    In each fan the sets outside the group of its smallest set are compared with all others, block by block.
+    In each fan the sets outside the group of its smallest set (`one_side`) are to be compared with all others (`other_side`).
     """
+    of_set, of_lead = (groups.select(F.col("key").alias(name), F.col("label").alias(label)) for name, label in (("set", "label"), ("lead", "main")))
+    grouped = fans.join(sketches.select("set", "size"), "set").join(of_set, "set", "left").join(of_lead, "lead", "left")
+    group = F.coalesce("label", "set")
+    members = grouped.select("lead", "set", "size", group.alias("group"), (group != F.coalesce("main", "lead")).alias("apart"))
+    blocks = members.groupBy("lead").agg(*[F.ceil(F.sum(size) / BLOCK_GRAMS).alias(name) for name, size in (("ones", F.when(F.col("apart"), F.col("size"))), ("others", F.col("size")))])
+    members = members.join(blocks.filter("ones > 0"), "lead")
+    block, every = (lambda count: F.pmod(F.xxhash64("set"), count)), (lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1)))
+    ones = members.filter("apart").select("lead", "set", "group", block("ones").alias("one"), every("others").alias("other"), F.lit(True).alias("one_side"), F.lit(False).alias("other_side"))
+    others = members.select("lead", "set", "group", every("ones").alias("one"), block("others").alias("other"), F.lit(False).alias("one_side"), F.lit(True).alias("other_side"))
+    return ones.union(others).groupBy("lead", "one", "other", "set", "group").agg(F.bool_or("one_side").alias("one_side"), F.bool_or("other_side").alias("other_side"))
+
+
+def _range(sizes: np.ndarray, size: int, percent: int) -> tuple[int, int]:
+    """Where in ascending `sizes` those stand that a set similar to one of `size` can have."""
+    return int(np.searchsorted(sizes, -(-percent * size // 100))), int(np.searchsorted(sizes, 100 * size // percent, "right"))
+
 
-    def compare(fan: pa.Table) -> pa.Table:
-        fan = fan.sort_by("size").combine_chunks()
-        keys, group, sizes, one, other = (fan[name].to_numpy() for name in ("set", "group", "size", "one_side", "other_side"))
-        grams = np.concatenate([np.frombuffer(blob.as_buffer(), np.uint64) for blob in fan["grams"]])
+def _worth_comparing(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The rows of `placed` whose set may, by its sketch, be similar to one of another group in its block."""
+
+    def choose(block: pa.Table) -> pa.Table:
+        block = block.sort_by("size").combine_chunks()
+        group, sizes, one, other = (block[name].to_numpy() for name in ("group", "size", "one_side", "other_side"))
+        words = [np.frombuffer(blob.as_buffer(), np.uint64) for blob in block["sketch"]]
+        widths, wanted = np.fromiter(map(len, words), np.int64, len(words)), np.zeros(len(words), bool)
+        level, first, rows = 0, 0, np.zeros((0, 0), np.uint64)
+        for k in np.flatnonzero(one).tolist():
+            low, high = _range(sizes, sizes[k], percent)
+            if widths[low] != level:
+                # sizes ascend, and so do the widths to which sketches are folded; similar sets are less than twice as large
+                level, first = widths[low], int(np.searchsorted(widths, widths[low]))
+                rows = np.stack([folded(one_set, level) for one_set in words[first : int(np.searchsorted(widths, 4 * level, "right"))]])
+            apart = np.bitwise_count(rows[low - first : high - first] ^ rows[k - first]).sum(axis=1, dtype=np.int64)
+            near = ((100 + percent) * apart <= (100 - percent) * (sizes[k] + sizes[low:high])) & other[low:high] & (group[low:high] != group[k])
+            wanted[low:high] |= near
+            wanted[k] |= near.any()
+        return block.filter(pa.array(wanted)).select(columns)
+
+    columns = placed.columns
+    kinds = ", ".join(f"{name} {kind}" for name, kind in placed.dtypes)
+    return placed.join(sketches, "set").groupBy("lead", "one", "other").applyInArrow(choose, kinds)
+
+
+def _compared(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs (a, b) of sets of different groups in each block: enough of them to join all that are linked."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("size").combine_chunks()
+        keys, group, sizes, one, other = (block[name].to_numpy() for name in ("set", "group", "size", "one_side", "other_side"))
+        grams = np.concatenate([np.frombuffer(blob.as_buffer(), np.uint64) for blob in block["grams"]])
         distinct, grams = np.unique(grams, return_inverse=True)
-        ends, marks, found = np.cumsum(sizes), np.zeros(len(distinct), np.int32), []
+        ends, marks, group, found = np.cumsum(sizes), np.zeros(len(distinct), np.int32), group.copy(), []
         for k in np.flatnonzero(one).tolist():
-            own = grams[ends[k] - sizes[k] : ends[k]]
-            low, high = np.searchsorted(sizes, -(-percent * sizes[k] // 100)), np.searchsorted(sizes, 100 * sizes[k] // percent, "right")
-            begin = ends[low:high] - sizes[low:high]
+            low, high = _range(sizes, sizes[k], percent)
+            open_pairs = other[low:high] & (group[low:high] != group[k])
+            if not open_pairs.any():
+                continue
+            own, begin = grams[ends[k] - sizes[k] : ends[k]], ends[low:high] - sizes[low:high]
             marks[own] = 1
             common = np.add.reduceat(marks[grams[begin[0] : ends[high - 1]]], begin - begin[0])
             marks[own] = 0
-            alike = 100 * common >= percent * (sizes[k] + sizes[low:high] - common)
-            near = low + np.flatnonzero(alike & other[low:high] & (group[low:high] != group[k]))
-            found += [(keys[k], keys[j]) for j in near.tolist()]
+            near = low + np.flatnonzero(open_pairs & (100 * common >= percent * (sizes[k] + sizes[low:high] - common)))
+            # one link joins a whole group, which needs no other
+            joined, first = np.unique(group[near], return_index=True)
+            found += [(keys[k], keys[j]) for j in near[first].tolist()]
+            if len(joined):
+                group[np.isin(group, joined)] = group[k]
         return pa.table({name: pa.array([pair[side] for pair in found], pa.int64()) for side, name in enumerate("ab")})
 
-    grouped = fans.join(sets.select("set", "size"), "set").join(groups, F.col("set") == F.col("key"), "left").select("lead", "set", "size", F.coalesce("label", "set").alias("group"))
-    main = grouped.filter("set = lead").select("lead", F.col("group").alias("main"))
-    members = grouped.join(main, "lead").withColumn("apart", F.col("group") != F.col("main"))
-    blocks = members.groupBy("lead").agg(*[F.ceil(F.sum(size) / BLOCK_GRAMS).alias(name) for name, size in (("ones", F.when(F.col("apart"), F.col("size"))), ("others", F.col("size")))])
-    members = members.join(blocks.filter("ones > 0"), "lead")
-    block, every = (lambda count: F.pmod(F.xxhash64("set"), count)), (lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1)))
-    ones = members.filter("apart").select("lead", "set", "group", block("ones").alias("one"), every("others").alias("other"), F.lit(True).alias("one_side"), F.lit(False).alias("other_side"))
-    others = members.select("lead", "set", "group", every("ones").alias("one"), block("others").alias("other"), F.lit(False).alias("one_side"), F.lit(True).alias("other_side"))
-    placed = ones.union(others).groupBy("lead", "one", "other", "set", "group").agg(F.bool_or("one_side").alias("one_side"), F.bool_or("other_side").alias("other_side"))
     return placed.join(sets, "set").groupBy("lead", "one", "other").applyInArrow(compare, "a bigint, b bigint")
 
 
@@ -220,18 +298,22 @@ def group_similar(documents: DataFrame, folder: str, words: int = 5, percent: in
     by_part = Window.partitionBy("part")
     met = _parts(rows, words, percent).select("set", F.min("set").over(by_part).alias("lead"), F.max("set").over(by_part).alias("last")).filter("lead != last")
     fans = stored(met.groupBy("lead", "set").agg(F.count("*").alias("common")), "fans")
-    sets = stored(_sets(rows, words, fans.select("set")).dropDuplicates(["set"]), "sets")
+    sketches = stored(described.join(fans.select("set").distinct(), "set", "left_semi").select("set", "size", "sketch").dropDuplicates(["set"]), "sketches")
     nearest = fans.filter("set != lead").groupBy(F.col("set").alias("a")).agg(F.max_by("lead", F.struct("common", "lead")).alias("b"))
-    first_links = stored(_verified(nearest, sets, percent), "first_links")
+    pairs = stored(_maybe_similar(nearest, sketches, percent), "pairs")
+    sets = stored(_sets(rows, words, pairs.select(F.explode(F.array("a", "b")).alias("set"))).dropDuplicates(["set"]), "sets")
+    first_links = stored(_verified(pairs, sets, percent), "first_links")
     groups = connected_components(first_links, f"{folder}/first_groups")
-    more_links = stored(_compared(fans.select("lead", "set"), groups, sets, percent), "more_links")
+    placed = stored(_worth_comparing(_apart(fans.select("lead", "set"), groups, sketches), sketches, percent), "apart")
+    more_sets = stored(_sets(rows, words, placed.select("set")).dropDuplicates(["set"]), "more_sets")
+    more_links = stored(_compared(placed, more_sets, percent), "more_links")
     if not more_links.isEmpty():
         groups = connected_components(first_links.union(more_links), f"{folder}/groups")
 
-    placed = described.join(groups, F.col("set") == F.col("key"), "left").select("doc_id", "text_hash", "size", F.coalesce("label", "set").alias("group"))
-    smallest = placed.filter("size > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    labelled = described.join(groups, F.col("set") == F.col("key"), "left").select("doc_id", "text_hash", "size", F.coalesce("label", "set").alias("group"))
+    smallest = labelled.filter("size > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     alone = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("smallest"))
-    return placed.join(smallest, "group", "left").select("doc_id", F.col("size").alias("n_shingles"), alone.alias("component_id"), "text_hash")
+    return labelled.join(smallest, "group", "left").select("doc_id", F.col("size").alias("n_shingles"), alone.alias("component_id"), "text_hash")
 
 
 def keep_one_of_each_group(documents: DataFrame, folder: str, words: int = 5, percent: int = 80) -> DataFrame:

@@ -74,6 +74,21 @@ def test_similar_texts_among_many_that_share_most_of_their_words(spark):
         assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str) == brute_groups(rows, n, percent)
 
 
+def test_links_and_moved_sets_follow_the_number_of_texts(spark):
+    """Made-up texts: 40 near copies that differ from one another in two words, and 40 others that only share a long passage."""
+    words, shared = prose(5, 400).split(), prose(6, 200)
+    copies = [" ".join([*words[: 9 * k], f"own{k}", *words[9 * k + 1 :]]) for k in range(40)]
+    rows = list(enumerate([*copies, *[f"{prose(100 + k, 200)} {shared}" for k in range(40)]]))
+    folder = work_dir(spark, "t")
+    found = ngram_join.group_similar(spark.createDataFrame(rows, "doc_id long, text string"), folder, words=4, percent=85).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str) == brute_groups(rows, 4, 85)
+    moved = spark.read.parquet(f"{folder}/sets").union(spark.read.parquet(f"{folder}/more_sets"))
+    assert moved.count() <= 40
+    sets = spark.read.parquet(f"{folder}/sets")
+    block = sets.selectExpr("0L AS lead", "0L AS one", "0L AS other", "set", "set AS group", "true AS one_side", "true AS other_side")
+    assert ngram_join._compared(block, sets, 85).count() == sets.count() - 1
+
+
 def test_similar_sets_have_an_equal_part():
     """Sets at the limit of similarity, of many sizes and thresholds."""
     draw = np.random.default_rng(1)
