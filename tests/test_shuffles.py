@@ -2,6 +2,7 @@
 
 import re
 
+from emporia.functions.ids import pack, unpack
 from emporia.operators import facts, merge
 from emporia.operators import marts as M
 from emporia.plans.ingest import ingest
@@ -47,3 +48,28 @@ def test_events_are_counted_per_session_without_copies(spark, tmp_path):
 
 def test_a_replay_finds_rejected_rows_without_a_join(spark):
     assert "Join" not in plan(replay(spark, X.frames(spark), DailyRuns())["quarantine"])
+
+
+def test_packed_ids_are_short_and_come_back_unchanged(spark):
+    uuid = "0b54a9c8-1f0e-4c63-9a51-7c2d3e4f5a6b"
+    ids = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "0123456789abcdef", "u1", "", "\u00e9", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").select("id", pack("id").alias("packed"))
+    found = rows.select("id", "packed", unpack("packed").alias("back")).collect()
+    assert all(r["back"] == r["id"] for r in found)
+    assert [r["id"] for r in found if r["packed"] is not None and len(r["packed"]) == 16] == [uuid]
+
+
+def test_first_rows_leave_out_known_keys(spark):
+    rows = spark.createDataFrame([("a", 2), ("a", 1), ("b", 1), ("c", 5), ("d", 3), ("d", 4)], "key string, at int")
+    known = spark.createDataFrame([("b",), ("d",), ("x",), ("x",)], "key string")
+    assert sorted(map(tuple, merge.first_rows(rows, "key", ["at"], known).collect())) == [("a", 1), ("c", 5)]
+
+
+def test_only_waiting_rows_and_released_ones_go_to_the_waiting_lists(spark, tmp_path):
+    wh, frames = Warehouse(spark, str(tmp_path)), X.frames(spark)
+    nothing = {c: df.limit(0) for c, df in frames.items()}
+    ingest(wh, nothing, X.RUN_TS, X.RUN_DATE)
+    ingest(wh, frames, X.RUN_TS, X.RUN_DATE)
+    assert wh.read("dds_fact_events").count() > 0 and wh.read("dds_fact_sales").count() > 0
+    for table in ("waiting_events", "waiting_sales"):
+        assert wh.changes(table, 2).where("NOT waiting").count() == 0
