@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.calendar import to_money
+from emporia.functions.ids import pack
 from emporia.operators import marts as M
 from emporia.plans.refresh import LATEST_VIEW_KEYS, latest_per_key
 
@@ -48,7 +49,7 @@ def daily_sales_history(sales: DataFrame, runs: DataFrame, run_ts: dt.datetime)
 
 def active_users_history(events: DataFrame, users: DataFrame, runs: DataFrame, run_ts: dt.datetime,
                          week: int = M.WEEK_DAYS) -> DataFrame:
-    ud = events.groupBy("user_id", "event_date").agg(F.min("load_date").alias("load_date"))
+    ud = events.groupBy(pack("user_id"), "event_date").agg(F.min("load_date").alias("load_date"))
     r = deciding_runs(ud, runs, "event_date")
     dau = (ud.join(r, F.col("event_date") == F.col("d")).where(F.col("load_date") <= F.col("decided_by"))
            .groupBy(F.col("event_date").alias("date")).agg(F.count(F.lit(1)).alias("dau"),

@@ -73,3 +73,12 @@ def test_only_waiting_rows_and_released_ones_go_to_the_waiting_lists(spark, tmp_
     assert wh.read("dds_fact_events").count() > 0 and wh.read("dds_fact_sales").count() > 0
     for table in ("waiting_events", "waiting_sales"):
         assert wh.changes(table, 2).where("NOT waiting").count() == 0
+
+
+def test_weekly_users_are_counted_without_copies_of_their_days(spark):
+    days = spark.sql("SELECT user_id, DATE(day) AS event_date, INT(date_format(DATE(day), 'yyyyMMdd')) AS date_sk FROM VALUES "
+                     "('a', '2026-12-02'), ('a', '2026-12-05'), ('a', '2026-12-05'), ('b', '2026-12-05'), ('b', '2026-12-11'), ('c', '2026-11-28') AS t(user_id, day)")
+    active = M.active_users(days, X.dt.date(2026, 12, 31))
+    assert "Join" not in plan(active)
+    found = {str(r["date"]): (r["dau"], r["wau"]) for r in active.collect()}
+    assert found == {"2026-12-02": (1, 2), "2026-12-05": (2, 2), "2026-12-11": (1, 2)}
